@@ -36,11 +36,21 @@ def customer_totals(eligible: DataFrame) -> DataFrame:
     )
 
 
-def inverse_score_weights(eligible: DataFrame) -> DataFrame:
-    """Every eligible line with its customer's totals and its weight."""
+def weighted_lines(eligible: DataFrame) -> DataFrame:
+    """Every eligible line, all its columns, with its customer's totals and weight.
+
+    The per-customer totals are one row per customer, joined back on
+    ``cust_id``; adaptive execution splits the partition of a customer with
+    a very large share of all lines.
+    """
     totals = customer_totals(eligible)
     weight = F.try_divide(F.col("total_orders") * inverse_score(), F.col("inverse_sum"))
-    return eligible.join(totals, "cust_id").select(
+    return eligible.join(totals, "cust_id").withColumn("weight", weight)
+
+
+def inverse_score_weights(eligible: DataFrame) -> DataFrame:
+    """Every eligible line with its customer's totals and its weight."""
+    return weighted_lines(eligible).select(
         "cust_id",
         "order_number",
         "showing_id",
@@ -49,5 +59,5 @@ def inverse_score_weights(eligible: DataFrame) -> DataFrame:
         "total_orders",
         "total_spend",
         "total_sps",
-        weight.alias("weight"),
+        "weight",
     )
