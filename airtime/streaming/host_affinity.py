@@ -1,0 +1,94 @@
+"""Host affinity kept current while order lines stream in.
+
+Each micro-batch lands its eligible lines (late ones included, by order
+time) in a state table partitioned by order week and micro-batch id, then
+rescores the 52-week window from that table and replaces the score table.
+Writing a batch replaces exactly its own ``batch_id`` partitions, so a batch
+replayed after a restart is counted once. Scoring reads only the window's
+partitions of already joined and filtered lines; the raw feed is never
+re-read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airtime.functions.dates import DateLike, iso_monday
+from airtime.operators.eligibility import ELIGIBLE_COLUMNS
+from airtime.plans.scoring import host_affinity
+from airtime.streaming.feed import order_line_stream, qualifying_stream
+
+
+def _window_lines(spark: SparkSession, state: str, as_of: DateLike, weeks: int = 52) -> DataFrame:
+    import datetime as dt
+
+    end = iso_monday(as_of)
+    start = end - dt.timedelta(days=7 * weeks)
+    stored = spark.read.parquet(state)
+    week = F.col("order_week")
+    return stored.where((week >= F.lit(start.isoformat()).cast("date")) & (week < F.lit(end.isoformat()).cast("date"))).select(
+        *ELIGIBLE_COLUMNS
+    )
+
+
+def streaming_host_affinity(
+    spark: SparkSession,
+    source: str,
+    showings: DataFrame,
+    state: str,
+    scores: str,
+    checkpoint: str,
+    as_of: DateLike,
+    company: str = "MAIN",
+    min_orders: int = 10,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the stream over everything available and return the final scores.
+
+    ``state`` holds landed lines, ``scores`` the current score table (long
+    host affinity), ``checkpoint`` the stream's progress.
+    """
+    lines = order_line_stream(spark, source, max_files_per_trigger)
+    rows = qualifying_stream(lines, showings, company).select(*ELIGIBLE_COLUMNS, "order_week")
+
+    def land_and_score(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("order_week", "batch_id")
+            .parquet(state)
+        )
+        current = host_affinity(_window_lines(spark, state, as_of), min_orders)
+        current.write.mode("overwrite").parquet(scores)
+
+    (
+        rows.writeStream.foreachBatch(land_and_score)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    try:
+        return spark.read.parquet(scores)
+    except Exception:
+        empty = host_affinity(_empty_lines(spark), min_orders)
+        return empty
+
+
+def _empty_lines(spark: SparkSession) -> DataFrame:
+    from airtime.sources.schemas import SHOWINGS
+
+    cols = ", ".join(
+        [
+            "cust_id bigint",
+            "order_number bigint",
+            "order_date_time timestamp_ntz",
+            "calculated_order_total decimal(18,2)",
+        ]
+        + [f"{f.name} {f.dataType.simpleString()}" for f in SHOWINGS.fields]
+    )
+    return spark.createDataFrame([], cols).select(*ELIGIBLE_COLUMNS)
