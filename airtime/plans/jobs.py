@@ -445,3 +445,13 @@ def audience_from_fresh_scores(
 
 def top_customers_per_value(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     return ranking.top_customers_per_value(Tables(spark, base).score_tables(), k)
+
+
+# --- lifetime value ----------------------------------------------------------
+
+def lifetime_value_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train the lifetime-value model on all snapshots, score the latest."""
+    from airtime.plans.lifetime_value import lifetime_value_model as _model
+
+    t = Tables(spark, base)
+    return _model(t.order_lines(), t.lifetime_values())
