@@ -45,7 +45,16 @@ def export_audience(
     ordered = audience.repartition(1).sortWithinPartitions("position").select(*columns)
     writer = ordered.write.mode("overwrite")
     if format == "csv":
-        writer.option("header", True).csv(location)
+        # Values are written exactly: no trimming, nulls as empty fields and
+        # empty strings as a quoted empty field, so the two stay apart.
+        (
+            writer.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "")
+            .option("emptyValue", '""')
+            .csv(location)
+        )
     else:
         writer.format(format).save(location)
     return location
