@@ -2,14 +2,19 @@
 
 Requests are control data (one row per campaign), read once. Each accepted
 request becomes one audience, exported under its campaign name and stored
-as its own ``request_id`` partition of a lists table; a small progress table
-records finished requests. A rerun after a stop skips every request already
-recorded and rebuilds only the rest, giving the same files.
+as its own ``request_id`` partition of a lists table; a marker per request
+records that it finished. A rerun after a stop skips every request already
+marked and rebuilds only the rest, giving the same files.
+
+Requests are independent, so several run at once from a small thread pool;
+Spark schedules their jobs side by side. Every request writes only its own
+folders, so concurrent jobs never share an output or commit directory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +39,7 @@ def campaign_audience_batch(
     contacts: DataFrame,
     root: str,
     fraction: float = 0.01,
+    parallel: int = 4,
 ) -> DataFrame:
     """Build and export the list of every runnable request under ``root``.
 
@@ -54,10 +60,9 @@ def campaign_audience_batch(
     done = set() if done_table is None else {r["request_id"] for r in done_table.select("request_id").collect()}
 
     runnable = checked.where(F.col("status") == "ok").orderBy("request_id").collect()
-    for row in runnable:
+
+    def run(row) -> None:
         rid = row["request_id"]
-        if rid in done:
-            continue
         request = AudienceRequest(
             as_of=row["requested_at"].date(),
             seed=row["sample_seed"],
@@ -74,9 +79,13 @@ def campaign_audience_batch(
         audience.write.mode("overwrite").parquet(list_path)
         export_audience(spark.read.parquet(list_path), f"{root}/exports/{request.export_name()}")
         spark.createDataFrame(
-            [(rid, request.export_name(), dt.datetime.now())],
-            "request_id long, export_name string, finished_at timestamp",
-        ).write.mode("append").parquet(f"{root}/done")
+            [(request.export_name(), dt.datetime.now())], "export_name string, finished_at timestamp"
+        ).coalesce(1).write.mode("overwrite").parquet(f"{root}/done/request_id={rid}")
+
+    pending = [row for row in runnable if row["request_id"] not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for _ in pool.map(run, pending):
+            pass
 
     ids = [r["request_id"] for r in runnable]
     lists = _read_or_none(spark, f"{root}/lists")

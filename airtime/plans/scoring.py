@@ -96,7 +96,7 @@ def score_table(scores: DataFrame, dim: str) -> DataFrame:
 
 def publish_host_scores(lines: DataFrame, location: str, min_orders: int = 10) -> DataFrame:
     """Replace the stored host score table and read it back."""
-    return publish_scores(score_table(host_affinity(lines, min_orders), "host"), location)
+    return publish_scores(score_table(host_affinity(lines, min_orders), "host"), location, cluster_by="host")
 
 
 def publish_attribute_scores(
@@ -115,7 +115,9 @@ def publish_attribute_scores(
     cached = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = {
-            dim: publish_scores(score_table(affinity(cached, dim, gates[dim]), dim), locations[dim])
+            dim: publish_scores(
+                score_table(affinity(cached, dim, gates[dim]), dim), locations[dim], cluster_by=dim
+            )
             for dim in DIMENSIONS
         }
     finally:
@@ -135,28 +137,27 @@ def publish_attribute_scores(
     return out
 
 
-def scorable_hosts(lines: DataFrame) -> list[str]:
-    """Presenter spellings that can receive a score (raw equals title case).
-
-    Collects the baseline, one row per spelling, to name fold columns.
-    """
-    from airtime.functions.text import title_case
-
-    base = host_baseline(lines)
-    rows = base.where(title_case(F.col("host")) == F.col("host")).orderBy(F.desc("baseline"), "host")
-    return [r["host"] for r in rows.select("host").collect()]
-
-
 def folded_host_affinity(lines: DataFrame, min_orders: int = 10, hosts: list[str] | None = None) -> DataFrame:
     """One row per established customer, one column per presenter.
 
     A missing score is filled with the negated population share of that
-    presenter, the score of a customer who never bought from them.
+    presenter, the score of a customer who never bought from them. Without
+    ``hosts`` the columns are every presenter spelling that can be scored
+    (its raw form equals its title case), largest share first. The baseline,
+    one row per spelling, is the only thing collected, once, to name the
+    columns and their fills.
     """
+    from airtime.functions.text import title_case
+
     base = host_baseline(lines)
+    rows = (
+        base.select("host", "baseline", (title_case(F.col("host")) == F.col("host")).alias("scorable"))
+        .orderBy(F.desc("baseline"), "host")
+        .collect()
+    )
     if hosts is None:
-        hosts = scorable_hosts(lines)
-    defaults = {r["host"]: -r["baseline"] for r in base.where(F.col("host").isin(hosts)).collect()}
+        hosts = [r["host"] for r in rows if r["scorable"]]
+    defaults = {r["host"]: -r["baseline"] for r in rows if r["host"] in set(hosts)}
     columns = {h: column_name_for(h) for h in hosts}
     return fold_affinity(host_affinity(lines, min_orders), columns, defaults)
 

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from airtime.sources.schemas import CONTACT_COLUMNS
 
 
-def publish_scores(df: DataFrame, location: str) -> DataFrame:
+def publish_scores(df: DataFrame, location: str, cluster_by: str | None = None) -> DataFrame:
     """Replace the stored table at ``location`` with ``df`` and read it back.
 
     The write is a full refresh: a second run with the same input gives the
-    same rows, never twice as many.
+    same rows, never twice as many. ``cluster_by`` sorts each file's rows by
+    that column (no shuffle), so Parquet statistics let a reader filtering
+    on one value skip the row groups of all others.
     """
+    if cluster_by is not None:
+        df = df.sortWithinPartitions(cluster_by)
     df.write.mode("overwrite").parquet(location)
     return df.sparkSession.read.parquet(location)
 
