@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 DateLike = dt.date | dt.datetime | str
 
 
-def _as_date(value: DateLike) -> dt.date:
+def as_date(value: DateLike) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -24,7 +24,7 @@ def _as_date(value: DateLike) -> dt.date:
 
 def iso_monday(as_of: DateLike) -> dt.date:
     """Monday of ``as_of``'s ISO week."""
-    d = _as_date(as_of)
+    d = as_date(as_of)
     return d - dt.timedelta(days=d.weekday())
 
 

@@ -61,7 +61,7 @@ def attribute_spelling_report(showings: DataFrame) -> DataFrame:
             showings.select(
                 F.lit(dim).alias("dimension"),
                 raw.alias("raw_value"),
-                F.when(raw == "", F.lit(None)).otherwise(F.nullif(normal, F.lit(""))).alias("normalised"),
+                F.when(raw == "", F.lit(None)).otherwise(normal).alias("normalised"),
             )
         )
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -166,14 +166,16 @@ def mondays(first: DateLike, last: DateLike) -> list:
     """Every Monday ``M`` with ``first <= M <= last``."""
     import datetime as dt
 
-    start = iso_monday(first)
-    if start < (first if isinstance(first, dt.date) else dt.date.fromisoformat(str(first)[:10])):
-        start += dt.timedelta(days=7)
-    end = last if isinstance(last, dt.date) else dt.date.fromisoformat(str(last)[:10])
+    from airtime.functions.dates import as_date
+
+    start, end = as_date(first), as_date(last)
+    monday = iso_monday(start)
+    if monday < start:
+        monday += dt.timedelta(days=7)
     out = []
-    while start <= end:
-        out.append(start)
-        start += dt.timedelta(days=7)
+    while monday <= end:
+        out.append(monday)
+        monday += dt.timedelta(days=7)
     return out
 
 
@@ -202,7 +204,6 @@ def host_affinity_history(
         )
         store_partitioned(scores, location, "week_of")
     stored = order_lines.sparkSession.read.parquet(location)
-    wanted = [m.isoformat() for m in weeks]
-    return stored.where(F.col("week_of").cast("string").isin(wanted)).select(
+    return stored.where(F.col("week_of").isin(weeks)).select(
         "week_of", "cust_id", "host", "host_affinity_score"
     )
