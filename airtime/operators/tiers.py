@@ -8,8 +8,11 @@ Two join orders are used on purpose:
 
 * the affinity tiers cut their list *before* looking up contacts, so a
   customer without a contact row wastes a place;
-* the lifetime-value, host and sample tiers look up contacts *before* the
-  cut, so the next customer moves up.
+* the lifetime-value, host and sample tiers require a contact row *before*
+  the cut, so the next customer moves up. They test it with a semi join on
+  the contact ids alone and fetch the contact columns only for the rows that
+  survive the cut, so the full contact table is never shuffled with all its
+  columns.
 
 Top-k cuts are ``orderBy(...).limit(k)``, which Spark runs as a per-task
 top-k followed by a merge of at most ``k`` rows per task; ranks are assigned
@@ -44,6 +47,12 @@ def current_values(lifetime_values: DataFrame, as_of: DateLike) -> DataFrame:
     )
 
 
+def _with_contact_row(candidates: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Candidates whose customer has a contact row (ids only, no columns)."""
+    ids = contacts.select(F.col("customer_id").alias("cust_id"))
+    return candidates.join(ids, "cust_id", "left_semi")
+
+
 def _ranked(df: DataFrame, *order: Column) -> DataFrame:
     """Add ``tier_rank`` over rows already cut to a bounded size."""
     return df.withColumn("tier_rank", F.row_number().over(Window.orderBy(*order))).select(
@@ -114,26 +123,23 @@ def lifetime_value_tier(
     """Top ``k`` current lifetime values among customers with a contact row."""
     if k <= 0:
         return _empty_tier(contacts)
-    candidates = (
-        current_values(lifetime_values, as_of)
-        .where(F.col("clv").isNotNull())
-        .join(contacts_by_customer(contacts), "cust_id")
-    )
+    candidates = _with_contact_row(current_values(lifetime_values, as_of).where(F.col("clv").isNotNull()), contacts)
     top = candidates.orderBy(F.col("clv").desc(), "cust_id").limit(k)
-    return _ranked(top, F.col("clv").desc(), F.col("cust_id"))
+    return _ranked(top.join(contacts_by_customer(contacts), "cust_id"), F.col("clv").desc(), F.col("cust_id"))
 
 
 def host_tier(scores: DataFrame, host: str | None, contacts: DataFrame, k: int) -> DataFrame:
     """Top ``k`` non-null affinities to one presenter among contactable customers."""
     if host is None or k <= 0:
         return _empty_tier(contacts)
-    candidates = (
-        scores.where((F.col("host") == F.lit(host)) & F.col("host_affinity_score").isNotNull())
-        .select("cust_id", F.col("host_affinity_score").alias("score"))
-        .join(contacts_by_customer(contacts), "cust_id")
+    candidates = _with_contact_row(
+        scores.where((F.col("host") == F.lit(host)) & F.col("host_affinity_score").isNotNull()).select(
+            "cust_id", F.col("host_affinity_score").alias("score")
+        ),
+        contacts,
     )
     top = candidates.orderBy(F.col("score").desc(), "cust_id").limit(k)
-    return _ranked(top, F.col("score").desc(), F.col("cust_id"))
+    return _ranked(top.join(contacts_by_customer(contacts), "cust_id"), F.col("score").desc(), F.col("cust_id"))
 
 
 def band_candidates(
@@ -145,16 +151,18 @@ def band_candidates(
     high: float = 1200,
     fraction: float = 0.01,
 ) -> DataFrame:
-    """Contactable customers strictly inside the value band whose bucket is sampled."""
+    """Contactable customers strictly inside the value band whose bucket is
+    sampled: ``cust_id`` and ``bucket``."""
     threshold = int(round(fraction * BUCKETS, 6))
     clv = F.col("clv")
-    return (
+    in_band = (
         current_values(lifetime_values, as_of)
         .where((clv > F.lit(low)) & (clv < F.lit(high)))
-        .join(contacts_by_customer(contacts), "cust_id")
         .withColumn("bucket", sample_bucket(seed, F.col("cust_id")))
         .where(F.col("bucket") < F.lit(threshold))
+        .select("cust_id", "bucket")
     )
+    return _with_contact_row(in_band, contacts)
 
 
 def value_band_sample(
@@ -179,12 +187,16 @@ def value_band_sample(
     sampled = band_candidates(lifetime_values, contacts, as_of, seed, low, high, fraction)
     if limit is not None:
         top = sampled.orderBy("bucket", "cust_id").limit(limit)
-        return _ranked(top, F.col("bucket"), F.col("cust_id"))
+        return _ranked(top.join(contacts_by_customer(contacts), "cust_id"), F.col("bucket"), F.col("cust_id"))
     counts = sampled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.select(
         "bucket",
         (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("offset"),
     )
     within = F.row_number().over(Window.partitionBy("bucket").orderBy("cust_id"))
-    ranked = sampled.withColumn("within", within).join(F.broadcast(offsets), "bucket")
+    ranked = (
+        sampled.withColumn("within", within)
+        .join(F.broadcast(offsets), "bucket")
+        .join(contacts_by_customer(contacts), "cust_id")
+    )
     return ranked.select(*TIER_COLUMNS, (F.col("offset") + F.col("within")).cast("int").alias("tier_rank"))
