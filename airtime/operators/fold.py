@@ -19,6 +19,21 @@ def column_name_for(value: str) -> str:
     return name.strip("_") or "value"
 
 
+def unique_column_names(values: list[str]) -> dict[str, str]:
+    """Column name per value; spellings that name alike get ``_2``, ``_3`` ..."""
+    names: dict[str, str] = {}
+    taken: set[str] = {"cust_id"}
+    for v in values:
+        name = column_name_for(v)
+        candidate, n = name, 1
+        while candidate in taken:
+            n += 1
+            candidate = f"{name}_{n}"
+        taken.add(candidate)
+        names[v] = candidate
+    return names
+
+
 def fold_affinity(
     scores: DataFrame,
     columns: Mapping[str, str],

@@ -25,7 +25,7 @@ from airtime.operators.affinity import score_against_baseline
 from airtime.operators.baseline import attribute_baseline, host_baseline
 from airtime.operators.credits import HOST_SLOTS, attribute_credit
 from airtime.operators.eligibility import eligible_sales
-from airtime.operators.fold import column_name_for, fold_affinity
+from airtime.operators.fold import fold_affinity, unique_column_names
 from airtime.operators.shares import history_gate, value_shares
 from airtime.operators.weighting import customer_totals
 from airtime.sources.writers import publish_scores, store_partitioned
@@ -158,7 +158,7 @@ def folded_host_affinity(lines: DataFrame, min_orders: int = 10, hosts: list[str
     if hosts is None:
         hosts = [r["host"] for r in rows if r["scorable"]]
     defaults = {r["host"]: -r["baseline"] for r in rows if r["host"] in set(hosts)}
-    columns = {h: column_name_for(h) for h in hosts}
+    columns = unique_column_names(hosts)
     return fold_affinity(host_affinity(lines, min_orders), columns, defaults)
 
 
