@@ -1,34 +1,94 @@
 """Host affinity kept current while order lines stream in.
 
-Each micro-batch lands its eligible lines (late ones included, by order
-time) in a state table partitioned by order week and micro-batch id, then
-rescores the 52-week window from that table and replaces the score table.
-Writing a batch replaces exactly its own ``batch_id`` partitions, so a batch
-replayed after a restart is counted once. Scoring reads only the window's
-partitions of already joined and filtered lines; the raw feed is never
-re-read.
+Two streaming queries read the same feed of order-line files (late lines
+included; a line counts when its order time lies in the 52-week window):
+
+* **credits** — every eligible line is credited to its title-cased
+  presenters, and one stateful de-duplication (Spark's state store) lets
+  through only credits ``(customer, presenter, order, score, amount)`` and
+  customer-presenter orders it has not seen before. Each micro-batch
+  therefore yields exact additive changes to the orders, spend and
+  inverse-score sum of every customer and presenter it touches.
+* **lines** — stateless: each micro-batch adds to every customer's sum of
+  inverse showing scores and to the line count of every raw presenter
+  spelling per slot (repeated lines count, as in the batch job).
+
+Both write their changes as aggregates into their own ``batch_id``
+partition, so a micro-batch replayed after a restart replaces itself rather
+than counting twice, and the de-duplication state lives in the checkpoint.
+After each credits batch the scores are recomputed from the accumulated
+changes — one row per customer and presenter, never the lines — and the
+score table is replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from airtime.functions.dates import DateLike, iso_monday
-from airtime.operators.eligibility import ELIGIBLE_COLUMNS
-from airtime.plans.scoring import host_affinity
+from airtime.functions.dates import DateLike
+from airtime.functions.numbers import round_half_up
+from airtime.operators.affinity import score_against_baseline
+from airtime.operators.baseline import with_percentage
+from airtime.operators.credits import HOST_SLOTS
+from airtime.operators.eligibility import in_window
+from airtime.operators.shares import history_gate
+from airtime.operators.weighting import inverse_score
+from airtime.functions.text import normalise_attribute
 from airtime.streaming.feed import order_line_stream, qualifying_stream
 
+KEYS = ("kind", "cust_id", "host", "order_number", "sps", "calculated_order_total")
 
-def _window_lines(spark: SparkSession, state: str, as_of: DateLike, weeks: int = 52) -> DataFrame:
-    import datetime as dt
 
-    end = iso_monday(as_of)
-    start = end - dt.timedelta(days=7 * weeks)
-    stored = spark.read.parquet(state)
-    week = F.col("order_week")
-    return stored.where((week >= F.lit(start.isoformat()).cast("date")) & (week < F.lit(end.isoformat()).cast("date"))).select(
-        *ELIGIBLE_COLUMNS
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def current_scores(spark: SparkSession, state: str, min_orders: int = 10) -> DataFrame:
+    """Host affinity from the accumulated changes under ``state``."""
+    pairs = (
+        _read(spark, f"{state}/pairs", "cust_id long, host string, orders long, spend decimal(28,2), inverse double")
+        .groupBy("cust_id", "host")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("spend").cast("decimal(28,2)").alias("spend"),
+            F.sum("inverse").alias("inverse"),
+        )
+        .where(F.col("orders") > 0)
+    )
+    totals = (
+        _read(spark, f"{state}/totals", "cust_id long, inverse_sum double")
+        .groupBy("cust_id")
+        .agg(F.sum("inverse_sum").alias("inverse_sum"))
+    )
+    share = round_half_up(F.try_divide(F.col("inverse"), F.col("inverse_sum")), 4) * 100
+    shares = pairs.join(totals, "cust_id").select(
+        "cust_id", "host", "orders", "spend", share.cast("double").alias("share")
+    )
+    per_slot = (
+        _read(spark, f"{state}/slots", "slot int, host string, n long")
+        .groupBy("slot", "host")
+        .agg(F.sum("n").alias("n"))
+    )
+    counts = (
+        per_slot.select("host", "n").distinct().groupBy("host").agg(F.sum("n").cast("long").alias("num_orders"))
+    )
+    return score_against_baseline(
+        history_gate(shares, min_orders), with_percentage(counts), "host", "host_affinity_score", "host"
     )
 
 
@@ -44,51 +104,69 @@ def streaming_host_affinity(
     min_orders: int = 10,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the stream over everything available and return the final scores.
+    """Run both queries over everything available and return the final scores.
 
-    ``state`` holds landed lines, ``scores`` the current score table (long
-    host affinity), ``checkpoint`` the stream's progress.
+    ``state`` holds the accumulated changes, ``scores`` the current score
+    table, ``checkpoint`` the progress and de-duplication state.
     """
-    lines = order_line_stream(spark, source, max_files_per_trigger)
-    rows = qualifying_stream(lines, showings, company).select(*ELIGIBLE_COLUMNS, "order_week")
-
-    def land_and_score(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_week", "batch_id")
-            .parquet(state)
+    def eligible() -> DataFrame:
+        lines = order_line_stream(spark, source, max_files_per_trigger)
+        return qualifying_stream(lines, showings, company).where(in_window(as_of))
+
+    # Lines: additive per-customer and per-spelling changes.
+    def land_lines(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("cust_id").agg(F.sum(inverse_score()).alias("inverse_sum"))
+        _write_batch(totals, f"{state}/totals", batch_id)
+        slots = F.array(*[F.nullif(F.col(s), F.lit("")) for s in HOST_SLOTS])
+        per_slot = (
+            batch.select(F.posexplode(slots).alias("slot", "host"))
+            .where(F.col("host").isNotNull())
+            .groupBy("slot", "host")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
-        current = host_affinity(_window_lines(spark, state, as_of), min_orders)
-        current.write.mode("overwrite").parquet(scores)
+        _write_batch(per_slot, f"{state}/slots", batch_id)
 
     (
-        rows.writeStream.foreachBatch(land_and_score)
-        .option("checkpointLocation", checkpoint)
+        eligible()
+        .writeStream.foreachBatch(land_lines)
+        .option("checkpointLocation", f"{checkpoint}/lines")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    try:
-        return spark.read.parquet(scores)
-    except Exception:
-        empty = host_affinity(_empty_lines(spark), min_orders)
-        return empty
-
-
-def _empty_lines(spark: SparkSession) -> DataFrame:
-    from airtime.sources.schemas import SHOWINGS
-
-    cols = ", ".join(
-        [
-            "cust_id bigint",
-            "order_number bigint",
-            "order_date_time timestamp_ntz",
-            "calculated_order_total decimal(18,2)",
-        ]
-        + [f"{f.name} {f.dataType.simpleString()}" for f in SHOWINGS.fields]
+
+    # Credits: only first-seen credits and customer-presenter orders pass.
+    hosts = F.array(*[normalise_attribute("host", F.col(s)) for s in HOST_SLOTS])
+    credits = eligible().select(
+        "cust_id", "order_number", "sps", "calculated_order_total", F.explode(hosts).alias("host")
+    ).where(F.col("host").isNotNull())
+    credit_keys = credits.select(F.lit("credit").alias("kind"), "cust_id", "host", "order_number", "sps", "calculated_order_total")
+    order_keys = credits.select(
+        F.lit("order").alias("kind"),
+        "cust_id",
+        "host",
+        "order_number",
+        F.lit(None).cast("double").alias("sps"),
+        F.lit(None).cast("decimal(18,2)").alias("calculated_order_total"),
+    )
+    first_seen = credit_keys.unionByName(order_keys).dropDuplicates(list(KEYS))
+
+    def land_credits(batch: DataFrame, batch_id: int) -> None:
+        is_credit = F.col("kind") == "credit"
+        changes = batch.groupBy("cust_id", "host").agg(
+            F.count(F.when(F.col("kind") == "order", 1)).alias("orders"),
+            F.sum(F.when(is_credit, F.col("calculated_order_total"))).cast("decimal(28,2)").alias("spend"),
+            F.sum(F.when(is_credit, inverse_score())).alias("inverse"),
+        )
+        _write_batch(changes, f"{state}/pairs", batch_id)
+        current_scores(spark, state, min_orders).write.mode("overwrite").parquet(scores)
+
+    (
+        first_seen.writeStream.foreachBatch(land_credits)
+        .option("checkpointLocation", f"{checkpoint}/credits")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    return spark.createDataFrame([], cols).select(*ELIGIBLE_COLUMNS)
+    current_scores(spark, state, min_orders).write.mode("overwrite").parquet(scores)
+    return spark.read.parquet(scores)

@@ -105,3 +105,19 @@ def test_weekly_counts_restart_without_double_counting(spark, tmp_path, base):
             expected[key] = expected.get(key, 0) + 1
     got = {(r["week_start"], r["host"]): r["lines"] for r in resumed.collect()}
     assert got == expected
+
+
+def test_streamed_host_affinity_resumes_without_double_counting(spark, tmp_path, base):
+    feed = str(tmp_path / "feed")
+    months = _write_feed(spark, base, feed, months=[])
+    _write_feed(spark, base, feed, months=months[: len(months) // 2])
+    t = Tables(spark, base)
+    as_of = jobs.latest_snapshot_week(t)
+    args = (t.showings(), str(tmp_path / "state"), str(tmp_path / "scores"), str(tmp_path / "ck"))
+    streaming_host_affinity(spark, f"{feed}/*", *args, as_of=as_of, max_files_per_trigger=3)
+    # Running again with nothing new changes nothing.
+    streaming_host_affinity(spark, f"{feed}/*", *args, as_of=as_of)
+    _write_feed(spark, base, feed, months=months[len(months) // 2 :])
+    resumed = streaming_host_affinity(spark, f"{feed}/*", *args, as_of=as_of, max_files_per_trigger=3)
+    batch = jobs.host_affinity(spark, base, as_of=as_of)
+    assert_same_rows(resumed.collect(), batch.select(*resumed.columns).collect(), resumed.columns)
