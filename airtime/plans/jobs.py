@@ -240,6 +240,18 @@ def host_affinity_history(
     return scoring.host_affinity_history(t.order_lines(), t.showings(), first, last, location, company, min_orders)
 
 
+def host_affinity_drift(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike | None = None,
+    company: str = COMPANY,
+    min_orders: int = MIN_ORDERS,
+) -> DataFrame:
+    """Per presenter, this week's scores against last week's."""
+    t = Tables(spark, base)
+    return scoring.host_affinity_drift(t.order_lines(), t.showings(), _as_of(t, as_of), company, min_orders)
+
+
 # --- approximate statistics -----------------------------------------------
 
 def approx_host_reach(spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY) -> DataFrame:

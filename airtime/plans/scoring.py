@@ -207,3 +207,48 @@ def host_affinity_history(
     return stored.where(F.col("week_of").isin(weeks)).select(
         "week_of", "cust_id", "host", "host_affinity_score"
     )
+
+
+def host_affinity_drift(
+    order_lines: DataFrame,
+    showings: DataFrame,
+    as_of: DateLike,
+    company: str = "MAIN",
+    min_orders: int = 10,
+) -> DataFrame:
+    """Per presenter: how this week's scores moved against last week's.
+
+    Scores the week of ``as_of`` and the week before, full-outer-joins them
+    on ``(cust_id, host)`` and reports per presenter the customers scored in
+    both weeks, only now and only before, the mean score of each week and the
+    mean absolute change of customers scored in both. A sudden drop in
+    customers or a jump in scores points at the feed, not at the audience.
+    """
+    import datetime as dt
+
+    from airtime.functions.dates import as_date
+
+    now_week = iso_monday(as_date(as_of))
+    before_week = now_week - dt.timedelta(days=7)
+
+    def scored(week):
+        lines = scoring_lines(order_lines, showings, week, company)
+        return host_affinity(lines, min_orders).select("cust_id", "host", "host_affinity_score")
+
+    now = scored(now_week).withColumnRenamed("host_affinity_score", "score_now")
+    before = scored(before_week).withColumnRenamed("host_affinity_score", "score_before")
+    marked = now.withColumn("_now", F.lit(True)).join(
+        before.withColumn("_before", F.lit(True)), ["cust_id", "host"], "full_outer"
+    )
+    is_now = F.coalesce("_now", F.lit(False))
+    is_before = F.coalesce("_before", F.lit(False))
+    return marked.groupBy("host").agg(
+        F.count(F.when(is_now & is_before, 1)).alias("customers_both"),
+        F.count(F.when(is_now & ~is_before, 1)).alias("customers_new"),
+        F.count(F.when(~is_now & is_before, 1)).alias("customers_gone"),
+        F.avg("score_now").alias("mean_score_now"),
+        F.avg("score_before").alias("mean_score_before"),
+        F.avg(F.when(is_now & is_before, F.abs(F.col("score_now") - F.col("score_before")))).alias(
+            "mean_abs_change"
+        ),
+    ).withColumn("week_of", F.lit(now_week.isoformat()).cast("date"))
