@@ -169,3 +169,23 @@ def test_campaign_batch_resumes_without_redoing_requests(spark, tmp_path, small)
     rejected = {r.request_id for r in spark.read.parquet(f"{root}/rejected").collect()}
     ok = {r.request_id for r in resumed.select("request_id").distinct().collect()}
     assert not (rejected & ok)
+
+
+def test_campaign_batch_lists_equal_single_builds(spark, tmp_path, small):
+    from airtime.operators.reports import load_campaign_requests
+    from airtime.plans.audience import AudienceRequest, build_audience
+
+    t = Tables(spark, small)
+    requests = t.campaign_requests().orderBy("request_id").limit(6)
+    args = (t.score_tables(), t.lifetime_values(), t.contacts())
+    batch = campaign_audience_batch(requests, *args, str(tmp_path / "batch"))
+    accepted = load_campaign_requests(requests).where(F.col("status") == "ok").collect()
+    assert accepted
+    for row in accepted:
+        request = AudienceRequest(
+            as_of=row.requested_at.date(), seed=row.sample_seed, num_total=row.num_total,
+            show_brand=row.show_brand, brand=row.brand, department=row.department, host=row.host,
+        )
+        single = build_audience(*args, request).collect()
+        listed = batch.where(F.col("request_id") == row.request_id).drop("request_id").collect()
+        assert sorted(listed) == sorted(single)
