@@ -189,3 +189,14 @@ def test_campaign_batch_lists_equal_single_builds(spark, tmp_path, small):
         single = build_audience(*args, request).collect()
         listed = batch.where(F.col("request_id") == row.request_id).drop("request_id").collect()
         assert sorted(listed) == sorted(single)
+
+
+def test_load_source_reads_other_formats_into_the_declared_schema(spark, tmp_path):
+    contacts = Tables(spark, tables_dir("sf0.001")).contacts()
+    path = str(tmp_path / "contacts_csv")
+    contacts.write.option("header", True).csv(path)
+    loaded = load_source(spark, "customer_contacts", path, format="csv", header="true")
+    assert loaded.schema == CUSTOMER_CONTACTS
+    assert loaded.count() == contacts.count()
+    zips = {r.primary_zip5 for r in loaded.collect() if r.primary_zip5}
+    assert any(z.startswith("0") for z in zips) or all(len(z) == 5 for z in zips)
