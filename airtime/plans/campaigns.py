@@ -39,7 +39,7 @@ def campaign_audience_batch(
     contacts: DataFrame,
     root: str,
     fraction: float = 0.01,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> DataFrame:
     """Build and export the list of every runnable request under ``root``.
 
