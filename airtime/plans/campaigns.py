@@ -104,3 +104,24 @@ def build_audience_schema_frame(spark: SparkSession) -> DataFrame:
         "primary_address2 string, primary_city string, primary_state string, primary_zip5 string, "
         "primary_country string, primary_phone string, primary_email string, tier int, position int",
     )
+
+
+def campaign_overlap_report(lists: DataFrame) -> DataFrame:
+    """Per campaign list: customers, how many also appear in other lists,
+    and how many lists its customers appear in on average and at most.
+
+    Lists are counted per customer with one aggregation and joined back, so
+    no pairs of lists are ever formed, however many lists a customer is in.
+    """
+    members = lists.select("request_id", "cust_id").distinct()
+    per_customer = members.groupBy("cust_id").agg(F.count(F.lit(1)).alias("lists"))
+    return (
+        members.join(per_customer, "cust_id")
+        .groupBy("request_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("lists") > 1, 1)).alias("shared_customers"),
+            F.avg("lists").alias("mean_lists_per_customer"),
+            F.max("lists").alias("max_lists_per_customer"),
+        )
+    )

@@ -434,6 +434,11 @@ def campaign_audience_batch(spark: SparkSession, base: str, workspace: str | Non
     return _campaigns.campaign_audience_batch(t.campaign_requests(), t.score_tables(), t.lifetime_values(), t.contacts(), root)
 
 
+def campaign_overlap_report(spark: SparkSession, base: str, workspace: str | None = None) -> DataFrame:
+    """Overlap of the stored campaign lists (built first where missing)."""
+    return _campaigns.campaign_overlap_report(campaign_audience_batch(spark, base, workspace))
+
+
 def audience_from_fresh_scores(
     spark: SparkSession,
     base: str,

@@ -200,3 +200,28 @@ def test_load_source_reads_other_formats_into_the_declared_schema(spark, tmp_pat
     assert loaded.count() == contacts.count()
     zips = {r.primary_zip5 for r in loaded.collect() if r.primary_zip5}
     assert any(z.startswith("0") for z in zips) or all(len(z) == 5 for z in zips)
+
+
+def test_campaign_overlap_against_brute_force(spark, tmp_path, small):
+    from airtime.plans.campaigns import campaign_overlap_report
+
+    t = Tables(spark, small)
+    lists = campaign_audience_batch(
+        t.campaign_requests().orderBy("request_id").limit(10), t.score_tables(), t.lifetime_values(), t.contacts(),
+        str(tmp_path / "batch"),
+    )
+    members = {}
+    for r in lists.select("request_id", "cust_id").collect():
+        members.setdefault(r.request_id, set()).add(r.cust_id)
+    counts = {}
+    for custs in members.values():
+        for c in custs:
+            counts[c] = counts.get(c, 0) + 1
+    got = {r.request_id: r for r in campaign_overlap_report(lists).collect()}
+    assert set(got) == set(members)
+    for rid, custs in members.items():
+        r = got[rid]
+        assert r.customers == len(custs)
+        assert r.shared_customers == sum(1 for c in custs if counts[c] > 1)
+        assert r.max_lists_per_customer == max(counts[c] for c in custs)
+        assert r.mean_lists_per_customer == pytest.approx(sum(counts[c] for c in custs) / len(custs))
