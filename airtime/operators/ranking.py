@@ -53,3 +53,17 @@ def top_customers_per_value(score_tables: dict[str, DataFrame], k: int = 100) ->
     scored = long_scores(score_tables).where(F.col("score").isNotNull())
     ranked = top_k_per_group(scored, ["dimension", "value"], k)
     return ranked.select("dimension", "value", "cust_id", "score", F.col("rank").cast("int"))
+
+
+def top_values_per_customer(scores: DataFrame, value_name: str, score_name: str, k: int = 3) -> DataFrame:
+    """Each customer's ``k`` best-scoring values, ranked 1..k by score
+    descending, then value ascending; null scores are not ranked.
+
+    A customer holds at most one row per value, so the window over one
+    customer is bounded by the number of values however many lines the
+    customer bought, and Spark keeps only each task's top ``k`` per customer
+    before the shuffle.
+    """
+    w = Window.partitionBy("cust_id").orderBy(F.col(score_name).desc(), F.col(value_name).asc())
+    ranked = scores.where(F.col(score_name).isNotNull()).withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k)

@@ -150,6 +150,26 @@ def customer_host_ranking(spark: SparkSession, base: str, as_of: DateLike | None
     return ranked_by_share(shares, "host").withColumn("rank", F.col("rank").cast("int"))
 
 
+def customer_top_hosts(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike | None = None,
+    company: str = COMPANY,
+    min_orders: int = MIN_ORDERS,
+    k: int = 3,
+) -> DataFrame:
+    """Each established customer's ``k`` presenters with the highest
+    affinity score, for naming presenters in personalised campaign copy.
+
+    Ties in score go to the presenter name that sorts first.
+    """
+    scores = scoring.host_affinity(_lines(Tables(spark, base), as_of, company), min_orders)
+    top = ranking.top_values_per_customer(scores, "host", "host_affinity_score", k)
+    return top.select(
+        "cust_id", "host", "host_affinity_score", "orders", "spend", F.col("rank").cast("int").alias("rank")
+    )
+
+
 def host_baseline(spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY) -> DataFrame:
     return _host_baseline(_lines(Tables(spark, base), as_of, company))
 

@@ -40,3 +40,20 @@ def test_salted_plan_cuts_each_salt_first(spark, monkeypatch):
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert plan.count("WindowGroupLimit") >= 2
     assert df.where(F.col("rank") > 7).count() == 0
+
+
+def test_top_values_per_customer_breaks_ties_by_name_and_skips_null_scores(spark):
+    rows = [
+        (1, "Bea", 2.0),
+        (1, "Ann", 2.0),
+        (1, "Cal", 5.0),
+        (1, "Dee", 1.0),
+        (1, "Eve", None),
+        (2, "Ann", None),
+        (2, "Bea", -1.0),
+        (3, "Ann", None),
+    ]
+    scores = spark.createDataFrame(rows, "cust_id bigint, host string, host_affinity_score double")
+    top = ranking.top_values_per_customer(scores, "host", "host_affinity_score", 3)
+    got = sorted((r["cust_id"], r["rank"], r["host"]) for r in top.collect())
+    assert got == [(1, 1, "Cal"), (1, 2, "Ann"), (1, 3, "Bea"), (2, 1, "Bea")]
