@@ -7,8 +7,15 @@ lines.
 """
 
 from airtime.streaming.feed import order_line_stream
-from airtime.streaming.host_affinity import streaming_host_affinity
+from airtime.streaming.affinity import streaming_affinity, streaming_attribute_affinity, streaming_host_affinity
 from airtime.streaming.sink import land_eligible_lines
 from airtime.streaming.weekly import weekly_host_lines
 
-__all__ = ["land_eligible_lines", "order_line_stream", "streaming_host_affinity", "weekly_host_lines"]
+__all__ = [
+    "land_eligible_lines",
+    "order_line_stream",
+    "streaming_affinity",
+    "streaming_attribute_affinity",
+    "streaming_host_affinity",
+    "weekly_host_lines",
+]
