@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from airtime.operators.eligibility import ELIGIBLE_COLUMNS
 from airtime.plans import jobs
 from airtime.sources.readers import Tables
-from airtime.streaming import land_eligible_lines, streaming_host_affinity, weekly_host_lines
+from airtime.streaming import (
+    land_eligible_lines,
+    streaming_attribute_affinity,
+    streaming_host_affinity,
+    weekly_host_lines,
+)
 from tests.conftest import assert_same_rows, tables_dir
 
 
@@ -44,6 +49,31 @@ def test_streamed_host_affinity_equals_batch(spark, tmp_path, base):
     assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect(), streamed.columns)
 
 
+def test_streamed_attribute_affinity_equals_batch(spark, tmp_path, base):
+    feed = str(tmp_path / "feed")
+    _write_feed(spark, base, feed)
+    t = Tables(spark, base)
+    as_of = jobs.latest_snapshot_week(t)
+    dims = ("show_brand", "brand", "department")
+    streamed = streaming_attribute_affinity(
+        spark, f"{feed}/*", t.showings(), str(tmp_path / "state"),
+        {d: str(tmp_path / f"scores_{d}") for d in dims}, str(tmp_path / "ck"),
+        as_of=as_of, max_files_per_trigger=8,
+    )
+    for dim, job in (
+        ("show_brand", jobs.show_brand_affinity),
+        ("brand", jobs.brand_affinity),
+        ("department", jobs.department_affinity),
+    ):
+        got = streamed.where(F.col("dimension") == dim).drop("dimension")
+        want = job(spark, base, as_of=as_of).select(
+            "cust_id", F.col(dim).alias("value"), "orders", "spend", "share", "baseline",
+            F.col(f"{dim}_affinity_score").alias("score"),
+        )
+        assert got.count() > 0
+        assert_same_rows(got.collect(), want.collect(), got.columns)
+
+
 def test_sink_restart_writes_each_line_once(spark, tmp_path, base):
     feed = str(tmp_path / "feed")
     months = _write_feed(spark, base, feed, months=[])
