@@ -16,6 +16,8 @@ tasks; everything after them works on aggregates.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,18 +110,20 @@ def publish_attribute_scores(
 
     The eligible lines are persisted once and every dimension reads them
     from there; if an executor is lost its blocks are recomputed from
-    the source. Returns the four stored tables read back as one long table
+    the source. The four tables are written by concurrent jobs, so the
+    small stages of one dimension overlap the others instead of leaving
+    executors idle between them. Returns the four stored tables read back as one long table
     ``(dimension, cust_id, value, score)``.
     """
     gates = min_orders if isinstance(min_orders, dict) else {d: min_orders for d in DIMENSIONS}
     cached = lines.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def publish(dim: str) -> DataFrame:
+        return publish_scores(score_table(affinity(cached, dim, gates[dim]), dim), locations[dim], cluster_by=dim)
+
     try:
-        stored = {
-            dim: publish_scores(
-                score_table(affinity(cached, dim, gates[dim]), dim), locations[dim], cluster_by=dim
-            )
-            for dim in DIMENSIONS
-        }
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            stored = dict(zip(DIMENSIONS, pool.map(publish, DIMENSIONS)))
     finally:
         cached.unpersist()
     parts = [
