@@ -140,6 +140,7 @@ def streaming_affinity(
     company: str = "MAIN",
     min_orders: int = 10,
     max_files_per_trigger: int | None = None,
+    refresh_every: int = 1,
 ) -> dict[str, DataFrame]:
     """Run both queries over everything available; return each dimension's
     final scores read back from its table.
@@ -147,7 +148,12 @@ def streaming_affinity(
     ``scores`` maps each dimension to its score table, ``state`` holds the
     accumulated changes, ``checkpoint`` the progress and de-duplication
     state. A restart must name the same dimensions as the first run.
+    Scores are rewritten after every ``refresh_every``-th credits batch and
+    always once at the end; a larger value saves rescoring work while a long
+    backlog is caught up.
     """
+    if refresh_every < 1:
+        raise ValueError("refresh_every must be at least 1")
     dims = tuple(scores)
     unknown = set(dims) - set(DIMENSIONS)
     if unknown:
@@ -212,7 +218,8 @@ def streaming_affinity(
             F.sum(F.when(is_credit, inverse_score())).alias("inverse"),
         )
         _write_batch(changes, f"{state}/pairs", batch_id)
-        refresh()
+        if (batch_id + 1) % refresh_every == 0:
+            refresh()
 
     (
         first_seen.writeStream.foreachBatch(land_credits)
@@ -236,11 +243,13 @@ def streaming_host_affinity(
     company: str = "MAIN",
     min_orders: int = 10,
     max_files_per_trigger: int | None = None,
+    refresh_every: int = 1,
 ) -> DataFrame:
     """Presenter affinity kept current from the feed; the final score table
     ``cust_id, host, orders, spend, share, baseline, host_affinity_score``."""
     out = streaming_affinity(
-        spark, source, showings, state, {"host": scores}, checkpoint, as_of, company, min_orders, max_files_per_trigger
+        spark, source, showings, state, {"host": scores}, checkpoint, as_of, company, min_orders, max_files_per_trigger,
+        refresh_every,
     )
     return out["host"]
 
@@ -256,6 +265,7 @@ def streaming_attribute_affinity(
     company: str = "MAIN",
     min_orders: int = 10,
     max_files_per_trigger: int | None = None,
+    refresh_every: int = 1,
 ) -> DataFrame:
     """Show brand, brand and department affinity kept current from one pass
     over the feed; the final tables as one long table
@@ -266,7 +276,8 @@ def streaming_attribute_affinity(
     if set(scores) - set(ATTRIBUTE_DIMENSIONS):
         raise ValueError(f"attribute dimensions are {ATTRIBUTE_DIMENSIONS}")
     out = streaming_affinity(
-        spark, source, showings, state, scores, checkpoint, as_of, company, min_orders, max_files_per_trigger
+        spark, source, showings, state, scores, checkpoint, as_of, company, min_orders, max_files_per_trigger,
+        refresh_every,
     )
     parts = [
         df.select(

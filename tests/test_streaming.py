@@ -58,7 +58,7 @@ def test_streamed_attribute_affinity_equals_batch(spark, tmp_path, base):
     streamed = streaming_attribute_affinity(
         spark, f"{feed}/*", t.showings(), str(tmp_path / "state"),
         {d: str(tmp_path / f"scores_{d}") for d in dims}, str(tmp_path / "ck"),
-        as_of=as_of, max_files_per_trigger=8,
+        as_of=as_of, max_files_per_trigger=8, refresh_every=1000,
     )
     for dim, job in (
         ("show_brand", jobs.show_brand_affinity),
