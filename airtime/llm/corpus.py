@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +29,26 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; sessions without one (tests on one machine) get a temporary one."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airtime-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new folder name below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, computed once and kept in the session's shared checkpoint folder.
+    """The rows of ``df``, computed once and kept in the shared checkpoint folder.
 
     Later steps read the stored rows, so a lost executor costs a re-read and
-    not a new computation. Sessions without a checkpoint folder (tests on one
-    machine) get a temporary one.
+    not a new computation.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="airtime-checkpoints-"))
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
