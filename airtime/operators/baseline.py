@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import round_half_up
@@ -13,10 +13,10 @@ from airtime.operators.credits import HOST_SLOTS
 def with_percentage(counts: DataFrame, count_col: str = "num_orders") -> DataFrame:
     """Add ``baseline = round(100 * n / sum(n), 2)``.
 
-    The total is an uncorrelated scalar subquery: Spark computes it once as
-    its own small job and folds it into the projection, with no join.
+    The total is a window over the counts, one row per value, so the lines
+    are not read a second time for it.
     """
-    total = counts.agg(F.sum(count_col)).scalar()
+    total = F.sum(count_col).over(Window.partitionBy())
     pct = F.try_divide(F.col(count_col) * F.lit(100.0), total)
     return counts.withColumn("baseline", round_half_up(pct, 2).cast("double"))
 

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Parts that each customer's lines are spread over when totals are joined back.
+SPREAD = 16
+
 
 def inverse_score(col: str = "sps") -> Column:
     """``1 / score``, null for a null or zero score."""
@@ -39,13 +42,15 @@ def customer_totals(eligible: DataFrame) -> DataFrame:
 def weighted_lines(eligible: DataFrame) -> DataFrame:
     """Every eligible line, all its columns, with its customer's totals and weight.
 
-    The per-customer totals are one row per customer, joined back on
-    ``cust_id``; adaptive execution splits the partition of a customer with
-    a very large share of all lines.
+    Lines are spread over ``SPREAD`` parts per customer by their order, and
+    the totals, one row per customer, are repeated for each part. So a
+    customer with a very large share of all lines never meets in one task.
     """
-    totals = customer_totals(eligible)
+    parts = F.sequence(F.lit(0), F.lit(SPREAD - 1))
+    totals = customer_totals(eligible).withColumn("part", F.explode(parts))
+    eligible = eligible.withColumn("part", F.pmod(F.hash("order_number"), F.lit(SPREAD)))
     weight = F.try_divide(F.col("total_orders") * inverse_score(), F.col("inverse_sum"))
-    return eligible.join(totals, "cust_id").withColumn("weight", weight)
+    return eligible.join(totals, ["cust_id", "part"]).withColumn("weight", weight).drop("part")
 
 
 def inverse_score_weights(eligible: DataFrame) -> DataFrame:

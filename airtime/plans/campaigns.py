@@ -3,8 +3,9 @@
 Requests are control data (one row per campaign), read once. Each accepted
 request becomes one audience, exported under its campaign name and stored
 as its own ``request_id`` partition of a lists table; a marker per request
-records that it finished. A rerun after a stop skips every request already
-marked and rebuilds only the rest, giving the same files.
+records that it finished and from which request and input files. A rerun after a stop
+skips what is marked and unchanged and builds only the rest, giving the same
+files.
 
 Requests are independent, so several run at once from a small thread pool;
 Spark schedules their jobs side by side. Every request writes only its own
@@ -14,6 +15,7 @@ folders, so concurrent jobs never share an output or commit directory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _tables_version(spark: SparkSession, tables: list[DataFrame]) -> str:
+    """Changes whenever a file behind one of the tables does; contents are not read."""
+    files = sorted({file for table in tables for file in table.inputFiles()})
+    plans = [table.semanticHash() for table in tables if not table.inputFiles()]
+    if not files:
+        return str(plans)
+    seen = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    return f"{sorted(map(tuple, seen.collect()))} {plans}"
+
+
 def campaign_audience_batch(
     requests: DataFrame,
     scores: dict[str, DataFrame],
@@ -43,7 +55,7 @@ def campaign_audience_batch(
 ) -> DataFrame:
     """Build and export the list of every runnable request under ``root``.
 
-    Layout: ``root/exports/<LEAD>_CUSTOMER_LIST_<n>`` (delimited text),
+    Layout: ``root/exports/request_id=<id>/<LEAD>_CUSTOMER_LIST_<n>`` (delimited text),
     ``root/lists/request_id=<id>`` (the list with tier and position),
     ``root/done`` (finished request ids) and ``root/rejected`` (rejected
     requests with their reason). Returns one row per (request_id, position).
@@ -56,11 +68,15 @@ def campaign_audience_batch(
     )
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
 
+    version = _tables_version(spark, [*scores.values(), lifetime_values, contacts])
     done_table = _read_or_none(spark, f"{root}/done")
-    done = set() if done_table is None else {r["request_id"] for r in done_table.select("request_id").collect()}
+    done = set() if done_table is None else {(r["request_id"], r["built_from"]) for r in done_table.collect()}
 
     runnable = checked.where(F.col("status") == "ok").orderBy("request_id").collect()
 
+    def built_from(row) -> str:
+        return hashlib.md5(f"{row} {fraction} {version}".encode()).hexdigest()
+
     def run(row) -> None:
         rid = row["request_id"]
         request = AudienceRequest(
@@ -77,12 +93,13 @@ def campaign_audience_batch(
         audience = build_audience(scores, lifetime_values, contacts, request)
         list_path = f"{root}/lists/request_id={rid}"
         audience.write.mode("overwrite").parquet(list_path)
-        export_audience(spark.read.parquet(list_path), f"{root}/exports/{request.export_name()}")
+        export_audience(spark.read.parquet(list_path), f"{root}/exports/request_id={rid}/{request.export_name()}")
         spark.createDataFrame(
-            [(request.export_name(), dt.datetime.now())], "export_name string, finished_at timestamp"
+            [(request.export_name(), built_from(row), dt.datetime.now())],
+            "export_name string, built_from string, finished_at timestamp",
         ).coalesce(1).write.mode("overwrite").parquet(f"{root}/done/request_id={rid}")
 
-    pending = [row for row in runnable if row["request_id"] not in done]
+    pending = [row for row in runnable if (row["request_id"], built_from(row)) not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for _ in pool.map(run, pending):
             pass

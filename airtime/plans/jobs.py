@@ -30,7 +30,7 @@ from airtime.plans import campaigns as _campaigns
 from airtime.plans import scoring
 from airtime.sources.readers import Tables
 from airtime.sources.workspace import Workspace
-from airtime.sources.writers import store_partitioned
+from airtime.sources.writers import publish_scores, store_partitioned
 
 COMPANY = "MAIN"
 MIN_ORDERS = 10
@@ -74,6 +74,8 @@ def store_clv_snapshots(spark: SparkSession, base: str, workspace: str | None =
     t = Tables(spark, base)
     location = _workspace(spark, workspace).table("lifetime_values")
     stored = store_partitioned(t.lifetime_values(), location, "week_of")
+    written = F.broadcast(t.lifetime_values().select("week_of").distinct())
+    stored = stored.join(written, "week_of", "left_semi")
     return stored.select("customer_id", "week_of", "exp_trans_5yr_ltv", "computed_at")
 
 
@@ -217,6 +219,19 @@ def folded_host_affinity(
     return scoring.folded_host_affinity(_lines(Tables(spark, base), as_of, company), min_orders)
 
 
+def publish_folded_affinity(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike | None = None,
+    company: str = COMPANY,
+    min_orders: int = MIN_ORDERS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Replace the stored table with one row per established customer, and read it back."""
+    location = _workspace(spark, workspace).table("folded_host_affinity")
+    return publish_scores(folded_host_affinity(spark, base, as_of, company, min_orders), location)
+
+
 def publish_host_scores(
     spark: SparkSession,
     base: str,
@@ -300,7 +315,7 @@ def clv_bernoulli_sample(spark: SparkSession, base: str, as_of: DateLike | None
 
 # --- audience tiers ----------------------------------------------------------
 
-TIER_LIST_SIZE = 200
+TIER_LIST_SIZE = 10_000
 
 
 def show_brand_tier(
@@ -351,7 +366,7 @@ def value_band_sample(
 
 # --- audiences -----------------------------------------------------------------
 
-AUDIENCE_SIZE = 1000
+AUDIENCE_SIZE = 10_000
 
 
 def _build(spark: SparkSession, base: str, request: _audience.AudienceRequest) -> DataFrame:

@@ -30,7 +30,7 @@ from airtime.operators.eligibility import eligible_sales
 from airtime.operators.fold import fold_affinity, unique_column_names
 from airtime.operators.shares import history_gate, value_shares
 from airtime.operators.weighting import customer_totals
-from airtime.sources.writers import publish_scores, store_partitioned
+from airtime.sources.writers import publish_scores
 
 ATTRIBUTE_DIMENSIONS = ("show_brand", "brand", "department")
 DIMENSIONS = ("show_brand", "brand", "department", "host")
@@ -183,6 +183,10 @@ def mondays(first: DateLike, last: DateLike) -> list:
     return out
 
 
+HISTORY = "cust_id long, host string, host_affinity_score double, week_of date"
+HISTORY_COLUMNS = ("week_of", "cust_id", "host", "host_affinity_score")
+
+
 def host_affinity_history(
     order_lines: DataFrame,
     showings: DataFrame,
@@ -206,11 +210,12 @@ def host_affinity_history(
         scores = score_table(host_affinity(lines, min_orders), "host").withColumn(
             "week_of", F.lit(monday.isoformat()).cast("date")
         )
-        store_partitioned(scores, location, "week_of")
-    stored = order_lines.sparkSession.read.parquet(location)
-    return stored.where(F.col("week_of").isin(weeks)).select(
-        "week_of", "cust_id", "host", "host_affinity_score"
-    )
+        # Written also when nobody is scored, which clears what the week held before.
+        scores.drop("week_of").write.mode("overwrite").parquet(f"{location}/week_of={monday.isoformat()}")
+    if not weeks:
+        return order_lines.sparkSession.createDataFrame([], HISTORY).select(*HISTORY_COLUMNS)
+    stored = order_lines.sparkSession.read.schema(HISTORY).parquet(location)
+    return stored.where(F.col("week_of").isin(weeks)).select(*HISTORY_COLUMNS)
 
 
 def host_affinity_drift(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,28 @@ def load_source(
     if format == "jdbc":
         df = spark.read.format("jdbc").options(dbtable=location, **options).load()
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    reader = spark.read.schema(schema).format(format).options(**options)
-    return reader.load(location)
+    loaded = spark.read.schema(schema).format(format).options(**options).load(location)
+    if format in ("parquet", "orc"):
+        check_columns(loaded, format)
+    return loaded
+
+
+def check_columns(loaded: DataFrame, format: str) -> None:
+    """Raise ``ValueError`` if a file lacks a column that ``loaded`` declares; it would read as null.
+
+    Only file footers are read, several at once.
+    """
+    spark = loaded.sparkSession
+
+    def missing(file: str) -> str | None:
+        there = {c.lower() for c in spark.read.format(format).load(file).columns}
+        absent = [c for c in loaded.columns if c.lower() not in there]
+        return f"{file} has no column {', '.join(absent)}" if absent else None
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        faults = [fault for fault in pool.map(missing, loaded.inputFiles()) if fault]
+    if faults:
+        raise ValueError("; ".join(faults))
 
 
 @dataclass(frozen=True)

@@ -225,3 +225,44 @@ def test_campaign_overlap_against_brute_force(spark, tmp_path, small):
         assert r.shared_customers == sum(1 for c in custs if counts[c] > 1)
         assert r.max_lists_per_customer == max(counts[c] for c in custs)
         assert r.mean_lists_per_customer == pytest.approx(sum(counts[c] for c in custs) / len(custs))
+
+
+def test_missing_column_in_one_file_is_an_error(spark, tmp_path):
+    lines = Tables(spark, tables_dir("sf0.001")).order_lines().limit(20)
+    lines.write.parquet(str(tmp_path / "lines"))
+    lines.drop("company").write.mode("append").parquet(str(tmp_path / "lines"))
+    with pytest.raises(ValueError, match="company"):
+        load_source(spark, "order_lines", str(tmp_path / "lines"))
+
+
+def test_history_clears_weeks_that_score_nobody(spark, workspace, small):
+    last = jobs.latest_snapshot_week(Tables(spark, small))
+    assert jobs.host_affinity_history(spark, small, first=last, last=last, workspace=workspace).count() > 0
+    empty = jobs.host_affinity_history(spark, small, first=last, last=last, company="NONE", workspace=workspace)
+    assert empty.count() == 0
+
+
+def test_campaigns_with_one_name_keep_their_own_exports(spark, tmp_path, small):
+    import os
+
+    t = Tables(spark, small)
+    requests = t.campaign_requests().where("request_id in (7022, 7024)")
+    root = str(tmp_path / "batch")
+    lists = campaign_audience_batch(requests, t.score_tables(), t.lifetime_values(), t.contacts(), root)
+    for request_id in (7022, 7024):
+        (name,) = os.listdir(f"{root}/exports/request_id={request_id}")
+        exported = spark.read.option("header", True).csv(f"{root}/exports/request_id={request_id}/{name}")
+        expected = {r.cust_id for r in lists.where(F.col("request_id") == request_id).collect()}
+        assert {int(r.cust_id) for r in exported.collect()} == expected
+
+
+def test_audience_lists_have_ten_thousand_places():
+    assert jobs.AUDIENCE_SIZE == jobs.TIER_LIST_SIZE == 10_000
+
+
+def test_folded_table_is_replaced_and_read_back(spark, workspace, small):
+    jobs.publish_folded_affinity(spark, small, workspace=workspace)
+    stored = jobs.publish_folded_affinity(spark, small, workspace=workspace)
+    computed = jobs.folded_host_affinity(spark, small)
+    assert stored.columns == computed.columns
+    assert sorted(stored.collect(), key=lambda r: r.cust_id) == sorted(computed.collect(), key=lambda r: r.cust_id)
