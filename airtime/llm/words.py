@@ -77,6 +77,16 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
+def run_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` bytes; equal runs have equal hashes everywhere."""
+    if len(text) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _POWERS.upto(len(text) + 1)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_VALUES[False][text] * up[: len(text)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(text) - size + 1])
+
+
 def row_groups(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Consecutive rows of at most ``max_bytes`` together, or one longer row."""
     first, n = 0, len(offsets) - 1
@@ -86,7 +96,7 @@ def row_groups(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]
         first = last
 
 
-def hashed_words(texts: pa.Array, fold_case: bool = True) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, fold_case: bool = True, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
     """64-bit hashes of the words (runs of anything but ASCII white space) of every text.
 
     Equal words have equal hashes everywhere; with ``fold_case`` A-Z count as
@@ -95,7 +105,7 @@ def hashed_words(texts: pa.Array, fold_case: bool = True) -> Iterator[Words]:
     """
     data, offsets = text_buffers(texts)
     values = _VALUES[fold_case]
-    for first, last in row_groups(offsets, CHUNK_BYTES):
+    for first, last in row_groups(offsets, chunk_bytes):
         begin, end = int(offsets[first]), int(offsets[last])
         chunk, cuts = data[begin:end], offsets[first : last + 1] - begin
         up, down = _POWERS.upto(len(chunk) + 1)
