@@ -253,7 +253,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [None if x is None else page_text(x) for x in map(pa.Scalar.as_py, batch.column("html"))]
+            found = [None if x is None else page_text(x) for x in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.string())], [*kept, "text"])
 
     columns = pages.select(*kept, F.col("html").cast("string"))

@@ -133,10 +133,10 @@ def fit(texts: list[str], toxic: np.ndarray, prevalence: float) -> dict:
     as it does for documents scored later. ``prevalence`` is the share of toxic
     documents among all labelled ones.
     """
-    halves = []
-    for half in (0, 1):
-        labels = toxic[half::2]
-        parts = hashed_words(pa.array(texts[half::2], pa.string()))
+    order, halves = np.argsort(toxic, kind="stable"), []
+    for half in (0, 1):  # each with half of either class
+        labels = toxic[order[half::2]]
+        parts = hashed_words(pa.array([texts[k] for k in order[half::2]], pa.string()))
         halves.append([(WordTable(w), labels[w.first : w.last]) for w in parts])
     seen = [_occurrences(half) for half in halves]
     known = [_evidence(x) for x in seen]
