@@ -125,6 +125,20 @@ def test_decontamination_finds_changed_numbers_and_names(spark):
     assert without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_decontamination_finds_values_of_another_length(spark):
+    item = "When Anna has 3 apples and Anna buys 5 more apples for 20 dollars, how many apples does Anna own now?"
+    longer = "A farmer walks to the old market with a cart full of ripe pears and sells 5 of them to every guest who "
+    longer += "asks for some before the bell of the church rings and all go home"
+    changes = [("5", "2.5"), ("5", "1,200"), ("Anna", "Mary Ann")]
+    rows = [(k, f"So. {item.replace(*change)}") for k, change in enumerate(changes)]
+    rows.append((3, longer.replace("5", "five hundred and two")))
+    # Another name in one of its places makes it another question.
+    rows.append((4, rows[0][1].replace("and Anna", "and Mary Ann")))
+    benchmark = spark.createDataFrame([(7, item), (8, longer)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id): r.at_word for r in benchmark_leaks(frame(spark, rows), benchmark).collect()}
+    assert set(found) == {(0, 7), (1, 7), (2, 7), (3, 8)} and found[0, 7] == 1
+
+
 def test_unigram_score_and_model(spark, corpus):
     got = score_documents(frame(spark, corpus), F.col("doc_id") % 3 != 0).collect()
     counts, ends = Counter(), 0
