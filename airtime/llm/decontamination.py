@@ -9,11 +9,14 @@ item if at least ``SHARE`` of the item's windows match at neighbouring
 alignments and the placeholders are filled consistently: where the item repeats
 a value, the document repeats the value it has in its place.
 
+Items with fewer than ``FEW`` windows are too short for that. They are also
+looked for word for word, whatever their length.
+
 All steps are DataFrame expressions.
 
-Defined results: an item with fewer than ``WINDOW`` words is too short to tell
-and matches nothing; null and empty texts hold nothing; equal rows give equal
-results once; an empty table of documents or items gives no rows.
+Defined results: an item without words matches nothing; null and empty texts
+hold nothing; equal rows give equal results once; an empty table of documents
+or items gives no rows.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from airtime.llm.corpus import bound, read_table, small_side, stored
 WINDOW = 8
 #: Share of an item's windows that must match.
 SHARE = 0.5
+#: Items with fewer windows are also looked for word for word: text around them may change their only ones.
+FEW = 3
 #: Alignments at most so many words apart always count together.
 NEAR = 16
 #: Found items that may be sent to every executor: each brings the places of its windows, some 2 KB.
@@ -64,15 +69,20 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
-def _windows(texts: DataFrame, *keys: str) -> DataFrame:
-    """``keys``, ``at`` and ``window`` hash of every window of template words."""
-    runs = F.transform(template_words(F.col("text")), lambda word: F.xxhash64(word))
+def _run_hashes(words: Column, size: int) -> Column:
+    """Hashes of every run of ``size`` words."""
+    runs = F.transform(words, lambda word: F.xxhash64(word))
     length = 1
-    while length < WINDOW:  # hashes of 2, 4, 8 words, each from two of half the length
-        step = min(length, WINDOW - length)
+    while length < size:  # hashes of 2, 4, 8 words, each from two of half the length
+        step = min(length, size - length)
         runs = _joined_runs(runs, step)
         length += step
-    return texts.select(*keys, F.posexplode(runs).alias("at", "window"))
+    return runs
+
+
+def _windows(texts: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``at`` and ``window`` hash of every window of template words."""
+    return texts.select(*keys, F.posexplode(_run_hashes(template_words(F.col("text")), WINDOW)).alias("at", "window"))
 
 
 def _joined_runs(runs: Column, step: int) -> Column:
@@ -153,6 +163,30 @@ def _near_runs(matches: DataFrame) -> DataFrame:
     )
 
 
+def _phrases(texts: DataFrame, lengths: list[int], *keys: str) -> DataFrame:
+    """``keys``, ``length``, ``at_word`` and ``phrase`` hash of every run of plain words with one of the lengths."""
+    runs = bound(
+        plain_words(F.col("text")),
+        lambda words: F.array(*(F.struct(F.lit(n).alias("length"), _run_hashes(words, n).alias("runs")) for n in lengths)),
+    )
+    each = texts.select(*keys, F.explode(runs).alias("each"))
+    return each.select(*keys, F.col("each.length").alias("length"), F.posexplode("each.runs").alias("at_word", "phrase"))
+
+
+def _copies(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, row_key, item_id, at_word, matched, windows`` wherever a text has just the words of an item.
+
+    An item without windows counts as one.
+    """
+    items = stored(items.withColumn("size", F.size(plain_words(F.col("text")))).where("size > 0"))
+    lengths = sorted(row["size"] for row in items.select("size").distinct().collect())
+    columns = ["doc_id", "row_key", "item_id", "at_word", F.col("windows").alias("matched"), "windows"]
+    if not lengths:
+        return texts.limit(0).crossJoin(items.withColumn("at_word", F.lit(0))).select(*columns)
+    phrases = stored(_phrases(items, lengths, "item_id", "windows", "size").where("length = size").drop("at_word", "size"))
+    return _phrases(texts, lengths, "doc_id", "row_key").join(small_side(phrases), ["length", "phrase"]).select(*columns)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, row_key, item_id, at_word, matched, windows`` for each benchmark item in a document.
 
@@ -184,9 +218,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Names and numbers of several words count as such in the result.
     before = F.array_join(F.slice(values(doc), F.lit(1), F.greatest("at_word", F.lit(0))), " ")
     at_word = F.when(F.col("at_word") > 0, F.size(plain_words(before))).otherwise(F.col("at_word"))
-    return (
+    changed = (
         both.where(_slots_agree(template_words(item), values(item), values(doc), _single(F.col("places"))))
         .select("doc_id", "row_key", "item_id", at_word.alias("at_word"), "matched", "windows")
+    )
+    few = items.join(sizes, "item_key", "left").where(F.coalesce("windows", F.lit(0)) < FEW)
+    copies = _copies(
+        docs.select("doc_id", row_key.alias("row_key"), F.col("text").cast("string")),
+        few.select("item_id", "text", F.coalesce("windows", F.lit(1)).cast("long").alias("windows")),
+    )
+    return (
+        changed.withColumn("matched", F.col("matched").cast("long"))
+        .unionByName(copies)
         .groupBy("doc_id", "row_key", "item_id", "at_word", "windows")
         .agg(F.max("matched").alias("matched"))
         .select("doc_id", "row_key", "item_id", "at_word", "matched", "windows")

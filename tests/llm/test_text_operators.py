@@ -139,6 +139,21 @@ def test_decontamination_finds_values_of_another_length(spark):
     assert set(found) == {(0, 7), (1, 7), (2, 7), (3, 8)} and found[0, 7] == 1
 
 
+def test_decontamination_finds_short_questions_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "Who wrote the play about Hamlet of Denmark?"), (3, "?"), (4, "")]
+    rows = [
+        (1, "Quiz. What is the capital of France? Paris."),
+        (2, "Question: Who wrote the play about Hamlet of Denmark? ?"),
+        (3, "What is the capital of Spain?"),
+        (4, "What is the capital"),
+        (5, None),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = benchmark_leaks(frame(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.at_word) for r in found) == [(1, 1, 1), (2, 2, 1)]
+    assert {r.doc_id for r in without_benchmark(frame(spark, rows), benchmark).collect()} == {3, 4, 5}
+
+
 def test_unigram_score_and_model(spark, corpus):
     got = score_documents(frame(spark, corpus), F.col("doc_id") % 3 != 0).collect()
     counts, ends = Counter(), 0
