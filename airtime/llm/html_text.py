@@ -35,8 +35,8 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Content that is text up to the closing tag.
-_RAW = set("script style textarea title noscript iframe xmp template".split())
-_UNSEEN = set("head script style title template noscript iframe datalist object audio video canvas svg math".split())
+_RAW = set("script style textarea title noframes noscript iframe xmp template".split())
+_UNSEEN = set("head script style title template noframes noscript iframe datalist object audio video canvas svg math".split())
 _BLOCKS = set(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table ul".split()
@@ -54,6 +54,8 @@ _CLOSES = {
     "th": ({"td", "th"}, {"table", "tr"}),
     "option": ({"option"}, {"select"}),
 } | {part: ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
+#: All that may stand in a head; anything else ends it.
+_HEAD = set("base head link meta noframes noscript script style template title".split())
 #: Their closing tags may leave cells; all others stay inside the cell they are in.
 _TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
 
@@ -85,9 +87,14 @@ def parsed(page: str) -> Element:
         if found:
             del stack[found:]
 
+    def write(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            end({"head"}, set())
+        stack[-1].content.append(html.unescape(text))
+
     while match := _TOKEN.search(page, at):
         if match.start() > at:
-            stack[-1].content.append(html.unescape(page[at : match.start()]))
+            write(page[at : match.start()])
         at, tag = match.end(), (match[2] or "").lower()
         if not tag:
             continue
@@ -96,7 +103,7 @@ def parsed(page: str) -> Element:
             continue
         if tag in _BLOCKS:
             end({"p"}, {"table", "td", "th", "button"})
-        if tag == "body":
+        if tag not in _HEAD and stack[-1].tag == "head":
             end({"head"}, set())
         if tag in _CLOSES:
             end(*_CLOSES[tag])
@@ -108,7 +115,7 @@ def parsed(page: str) -> Element:
             at = close.end() if close else len(page)
         elif tag not in _VOID and not match[3].endswith("/"):
             stack.append(element)
-    stack[-1].content.append(html.unescape(page[at:]))
+    write(page[at:])
     return root
 
 

@@ -70,6 +70,12 @@ def test_html_layout(spark):
     assert got[0] is None and got[1] == "" and got[3] == "a < b" and got[6] == "deep"
 
 
+def test_html_head_without_end_tag():
+    assert page_text("<head><title>t</title><h1>Hello</h1><p>Text") == "Hello\n\nText"
+    assert page_text("<html><head>\n<meta charset=utf-8><style>p {}</style>\nPlain <b>text</b>") == "Plain text"
+    assert page_text("<head><title>t</title></head><body>Text") == "Text"
+
+
 def test_network_gradients():
     weights, random = initial_weights(3, 4, 1), np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in weights.items()}
