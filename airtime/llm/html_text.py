@@ -49,11 +49,18 @@ _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}),
-    "td": ({"td", "th"}, {"table", "tr"}),
-    "th": ({"td", "th"}, {"table", "tr"}),
     "option": ({"option"}, {"select"}),
-} | {part: ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
+}
+_SECTIONS = {"thead", "tbody", "tfoot"}
+#: Parts of a table and the open elements below it that they may stand in; all others end.
+_INSIDE = dict.fromkeys(("caption", "colgroup", "thead", "tbody", "tfoot"), set()) | {
+    "col": {"colgroup"},
+    "tr": _SECTIONS,
+    "td": _SECTIONS | {"tr"},
+    "th": _SECTIONS | {"tr"},
+}
+#: Only parts of the table and unseen elements may stand directly in these.
+_GRID = _SECTIONS | {"table", "tr", "colgroup"}
 #: All that may stand in a head; anything else ends it.
 _HEAD = set("base head link meta noframes noscript script style template title".split())
 #: Their closing tags may leave cells; all others stay inside the cell they are in.
@@ -87,10 +94,29 @@ def parsed(page: str) -> Element:
         if found:
             del stack[found:]
 
+    def table_depth() -> int:
+        """Where the table lies whose cells or captions are all closed; 0 without one."""
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth].tag == "table":
+                return depth
+            if stack[depth].tag in ("td", "th", "caption"):
+                break
+        return 0
+
+    def add(content: Element | str) -> None:
+        """Puts content into the open element, or in front of the table if it may not stand there."""
+        if stack[-1].tag in _GRID and (depth := table_depth()):
+            stack[depth - 1].content.insert(-1, content)  # an open table is the last content of its parent
+        else:
+            stack[-1].content.append(content)
+
     def write(text: str) -> None:
-        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
-            end({"head"}, set())
-        stack[-1].content.append(html.unescape(text))
+        if text.strip(" \t\n\r\f"):
+            if stack[-1].tag == "head":
+                end({"head"}, set())
+            add(html.unescape(text))
+        else:
+            stack[-1].content.append(text)
 
     while match := _TOKEN.search(page, at):
         if match.start() > at:
@@ -107,8 +133,26 @@ def parsed(page: str) -> Element:
             end({"head"}, set())
         if tag in _CLOSES:
             end(*_CLOSES[tag])
+        if tag == "table" and (depth := table_depth()):
+            del stack[depth:]
+        if tag == "form" and stack[-1].tag in _GRID:
+            continue  # it would enclose rows
+        if tag in _INSIDE:
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == "table"), 0)
+            if depth:
+                depth += 1
+                while depth < len(stack) and stack[depth].tag in _INSIDE[tag]:
+                    depth += 1
+                del stack[depth:]
+                if tag in ("td", "th") and stack[-1].tag != "tr":
+                    row = Element("tr", {})
+                    stack[-1].content.append(row)
+                    stack.append(row)
         element = Element(tag, {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in _ATTRIBUTE.finditer(match[3])})
-        stack[-1].content.append(element)
+        if tag in _INSIDE or tag in _UNSEEN:
+            stack[-1].content.append(element)
+        else:
+            add(element)
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             element.content.append(html.unescape(page[at : close.start() if close else len(page)]))

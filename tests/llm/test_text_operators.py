@@ -76,6 +76,18 @@ def test_html_head_without_end_tag():
     assert page_text("<head><title>t</title></head><body>Text") == "Text"
 
 
+def test_html_tables_with_missing_or_stray_parts():
+    assert page_text("<table><form><tr><td>a<td>b<tr><td>c<td>d</form></table>end") == "a  b\nc  d\n\nend"
+    assert page_text("<table><td>a<td>b</table>") == "a  b"
+    assert page_text("<table><tbody><th>a</tbody><tbody><td>b</table>") == "a\nb"
+    assert page_text("<p>x</p><table>one <b>two</b><tr>three<td>a</td><div>four</div><td>b</table>") == (
+        "x\n\none twothree\nfour\n\na  b"
+    )
+    assert page_text("<table><caption>Title<tr><td><table><tr><td>inner</table><td>b</table>") == "Title\ninner  b"
+    assert page_text("<table>" * 300 + "t") == "t"
+    assert page_text("<table><tr><td>" * 300 + "t") == "t"
+
+
 def test_network_gradients():
     weights, random = initial_weights(3, 4, 1), np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in weights.items()}
