@@ -36,7 +36,9 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Content that is text up to the closing tag.
 _RAW = set("script style textarea title noframes noscript iframe xmp template".split())
-_UNSEEN = set("head script style title template noframes noscript iframe datalist object audio video canvas svg math".split())
+_UNSEEN = set("head script style title template noframes noscript iframe datalist object audio video canvas".split())
+#: Parts of formulas and drawings that are not shown where they stand.
+_UNDRAWN = set("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
 _BLOCKS = set(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table ul".split()
@@ -149,6 +151,8 @@ def parsed(page: str) -> Element:
                     stack[-1].content.append(row)
                     stack.append(row)
         element = Element(tag, {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in _ATTRIBUTE.finditer(match[3])})
+        if tag in _UNDRAWN and any(x.tag in ("svg", "math") for x in stack):
+            element.attributes["hidden"] = ""
         if tag in _INSIDE or tag in _UNSEEN:
             stack[-1].content.append(element)
         else:
@@ -285,6 +289,11 @@ def rendered(root: Element) -> str:
                     page.end_line()
                 page.end_line(2)
             else:
+                if parent.tag == "mfrac":
+                    counter[0] += 1
+                    page.write("/" if counter[0] == 2 else "")
+                elif tag == "text":  # each has a place of its own in a drawing
+                    page.write(" ")
                 if tag == "li":
                     counter[0] += 1
                     depth = sum(entry[1].tag in ("ul", "ol") for entry in todo) - 1

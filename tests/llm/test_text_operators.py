@@ -88,6 +88,14 @@ def test_html_tables_with_missing_or_stray_parts():
     assert page_text("<table><tr><td>" * 300 + "t") == "t"
 
 
+def test_html_formulas_and_drawings():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+    formula += "<annotation encoding='application/x-tex'>x=\\frac12</annotation></semantics></math>"
+    assert page_text(f"<p>So {formula} holds") == "So x=1/2 holds"
+    drawing = "<svg><title>t</title><desc>d</desc><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>"
+    assert page_text(f"<p>Map: {drawing}<p>end") == "Map: North South\n\nend"
+
+
 def test_network_gradients():
     weights, random = initial_weights(3, 4, 1), np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in weights.items()}
