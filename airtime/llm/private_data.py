@@ -3,7 +3,8 @@
 Strict patterns find well-formed e-mail addresses, IP addresses, card numbers
 and international phone numbers; these always count. Loose generators propose
 further spans: numbers grouped like national phone or identity numbers,
-spelled-out addresses, account numbers, keys and passwords. Boosted trees judge
+long numbers without groups, spelled-out addresses, account numbers, keys, and
+whatever follows a word like password. Boosted trees judge
 each proposal by its format and the words before it. A threshold per kind,
 calibrated for precision on examples held back from training, selects spans;
 of overlapping ones the likeliest stays.
@@ -45,13 +46,27 @@ _LOOSE = {
     "id": re.compile(r"(?<!\w)(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
     "secret": re.compile(r"(?<![\w/+])[A-Za-z0-9_/+=-]{12,}(?![\w/+])"),
 }
+#: Further generators; the span is the group.
+_MORE = (
+    ("phone", re.compile(r"(?<![\w.,+-])([0-9]{7,15})(?![\w-]|[.,][0-9])")),
+    (
+        "secret",
+        re.compile(
+            r"(?:key|token|secret|password|passwd|pwd|passphrase|passcode)[\"']?(?:\s+is\b)?(?:\s*[:=]+\s*|\s+)[\"']?"
+            r"([^\s\"'<>]{3,}[^\s\"'<>.,;:?)])",
+            re.I,
+        ),
+    ),
+)
+#: Without one of these there is no spelled-out address.
+_SPELLED_AT = re.compile(r"[(\[ ]at[)\] ]", re.I)
 KINDS = tuple(dict.fromkeys([*_STRICT, *_LOOSE]))
 #: Words before a span that speak for a kind.
 _CUES = {
     "email": r"mail|contact|write|reach",
     "phone": r"phone|tel|call|mobile|fax|dial|ring",
     "id": r"ssn|social|passport|iban|account|tax",
-    "secret": r"key|token|secret|password|passwd|pwd|auth|bearer",
+    "secret": r"key|token|secret|password|passwd|pwd|passphrase|passcode|auth|bearer",
 }
 _CUES = {kind: re.compile(words, re.I) for kind, words in _CUES.items()}
 _AGAINST = re.compile(r"version|isbn|page|order|item|part|year|date|vol|no\.|chapter|http|file|hash|commit", re.I)
@@ -103,9 +118,12 @@ def candidates(text: str) -> list[Span]:
     """Loose proposals of all kinds; they may overlap."""
     has_digit, out = _DIGIT.search(text), []
     for kind, pattern in _LOOSE.items():
-        if has_digit or kind == "email" and ("dot" in text or "at)" in text or "at]" in text):
+        if _SPELLED_AT.search(text) if kind == "email" else has_digit:
             out += [(kind, *m.span()) for m in pattern.finditer(text) if kind != "secret" or _DIGIT.search(m.group())]
-    return out
+    for kind, pattern in _MORE:
+        if has_digit or kind == "secret":
+            out += [(kind, *m.span(1)) for m in pattern.finditer(text)]
+    return list(dict.fromkeys(out))
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -148,6 +166,9 @@ def training_spans(count: int = 4000, seed: int = 11) -> tuple[np.ndarray, np.nd
         ("phone", 1, "phone call tel", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
         ("phone", 1, "mobile dial", lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
         ("phone", 1, "tel fax", lambda: f"0{digits(3)} {digits(3)} {digits(3)}"),
+        ("phone", 1, "phone call tel mobile", lambda: digits(pick.choice((10, 10, 11)))),
+        ("phone", 0, "order item part", lambda: digits(pick.randint(7, 15))),
+        ("phone", 0, "", lambda: digits(pick.randint(7, 15))),
         ("phone", 0, "date year", lambda: f"{pick.randint(1900, 2030)}-{pick.randint(10, 12)}-{pick.randint(10, 28)}"),
         ("phone", 0, "order item page", lambda: f"{digits(2)} {digits(3)}"),
         ("phone", 0, "version part", lambda: f"{digits(2)}.{digits(2)}.{digits(2)}"),
@@ -157,6 +178,11 @@ def training_spans(count: int = 4000, seed: int = 11) -> tuple[np.ndarray, np.nd
         ("secret", 1, "key token secret", lambda: hexes(pick.choice((16, 18, 24, 32, 40)))),
         ("secret", 1, "password pwd auth", lambda: mixed(pick.randint(12, 40))),
         ("secret", 1, "", lambda: "AKIA" + letters(16, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")),
+        ("secret", 1, "password passwd pwd", lambda: letters(pick.randint(4, 9)) + digits(pick.randint(1, 4))),
+        ("secret", 1, "password secret key", lambda: "-".join(letters(5).title() + letters(3).upper() for _ in range(pick.randint(1, 3)))),
+        ("secret", 0, "password key token secret", lambda: letters(pick.randint(4, 12))),
+        ("secret", 0, "password key token secret", lambda: letters(pick.randint(4, 12)).title()),
+        ("secret", 0, "key token", lambda: digits(4)),
         ("secret", 0, "commit hash file", lambda: hexes(pick.choice((32, 40)))),
         ("secret", 0, "", lambda: f"{letters(8)}-{letters(6)}-{digits(2)}"),
         ("secret", 0, "order item", lambda: digits(pick.randint(12, 20))),

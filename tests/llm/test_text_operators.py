@@ -14,7 +14,7 @@ from airtime.llm.context_mixing import ContextMixer, closed_words, count_bits
 from airtime.llm.decontamination import benchmark_leaks, without_benchmark
 from airtime.llm.html_text import extract_text, page_text
 from airtime.llm.language_model import score_documents
-from airtime.llm.private_data import find_private_data, redacted, strict_spans
+from airtime.llm.private_data import added_spans, find_private_data, fit_judge, redacted, strict_spans
 from airtime.llm.quality import document_quality
 from airtime.llm.recurrent import gradients, initial_weights, window_logits
 from airtime.llm.toxicity import fit_on_labels, toxicity_scores, without_toxic
@@ -55,6 +55,20 @@ def test_private_data(spark):
     assert [s.kind for s in got[2].spans] == ["secret"]
 
 
+def test_private_data_without_separators_or_digits():
+    # Made up for the test; no such person, number or password exists.
+    judge = fit_judge()
+    for text, kind, found in [
+        ("please call 5551234567 today", "phone", "5551234567"),
+        ("password: hunter2", "secret", "hunter2"),
+        ("the password is BlueHORSE-TallTREE.", "secret", "BlueHORSE-TallTREE"),
+        ("write to jane [AT] firm [DOT] com", "email", "jane [AT] firm [DOT] com"),
+    ]:
+        assert [(k, text[a:b]) for k, a, b in added_spans(text, [], judge)] == [(kind, found)]
+    for text in ("order 5551234567 was sent", "the key question is open", "a password is required", "meet at noon"):
+        assert not added_spans(text, [], judge)
+
+
 def test_html_layout(spark):
     page = (
         "<title>x</title><p>One <b>two</b>\n three<p>Four&amp;<br>five<ul><li>a<li>b</ul><ol><li>x<li>y</ol>"
