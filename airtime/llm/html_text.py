@@ -237,7 +237,7 @@ def _rows(element: Element) -> Iterator[Element]:
                 yield from _rows(child)
 
 
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(table: Element, tables: int) -> list[str]:
     """The table's rows with cells padded to common widths; a cell may take several lines."""
     rows = []
     for row in _rows(table):
@@ -245,7 +245,7 @@ def _table_lines(table: Element) -> list[str]:
         for cell in row.content:
             if isinstance(cell, Element) and not _hidden(cell):
                 span = cell.attributes.get("colspan", "1")
-                cells.append(rendered(cell).split("\n"))
+                cells.append(rendered(cell, tables + 1).split("\n"))
                 cells += [[""]] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)
         rows.append(cells)
     columns = max(map(len, rows), default=0)
@@ -258,8 +258,8 @@ def _table_lines(table: Element) -> list[str]:
     return out
 
 
-def rendered(root: Element) -> str:
-    """The visible text of an element. Walks with a stack of its own, so deep nesting does no harm."""
+def rendered(root: Element, tables: int = 0) -> str:
+    """The visible text of an element inside so many ``tables``. Walks with a stack of its own, so deep nesting does no harm."""
     page = _Page()
     # Each entry: an element's remaining content, the element, whether spaces are kept, its list counter.
     todo = [(iter(root.content), root, root.tag == "pre", [0])]
@@ -280,11 +280,11 @@ def rendered(root: Element) -> str:
                 page.end_line(force=True)
             elif tag == "img":
                 page.write(child.attributes.get("alt", ""))
-            elif tag == "table" and len(todo) < 200:
+            elif tag == "table" and len(todo) < 200 and tables < 100:
                 for caption in (x for x in child.content if isinstance(x, Element) and x.tag == "caption" and not _hidden(x)):
                     page.write(rendered(caption), True)
                     page.end_line()
-                for line in _table_lines(child):
+                for line in _table_lines(child, tables):
                     page.write(line, True)
                     page.end_line()
                 page.end_line(2)

@@ -99,7 +99,7 @@ def test_html_tables_with_missing_or_stray_parts():
     )
     assert page_text("<table><caption>Title<tr><td><table><tr><td>inner</table><td>b</table>") == "Title\ninner  b"
     assert page_text("<table>" * 300 + "t") == "t"
-    assert page_text("<table><tr><td>" * 300 + "t") == "t"
+    assert page_text("<table><tr><td>" * 3000 + "t") == "t"
 
 
 def test_html_formulas_and_drawings():
