@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.sampling import sample_bucket
@@ -67,3 +69,30 @@ def top_values_per_customer(scores: DataFrame, value_name: str, score_name: str,
     w = Window.partitionBy("cust_id").orderBy(F.col(score_name).desc(), F.col(value_name).asc())
     ranked = scores.where(F.col(score_name).isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k)
+
+
+def exact_ranks(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    store: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint(),
+) -> DataFrame:
+    """Adds each row's ``rank`` in its group, from 1, and the ``group_size``.
+
+    No group is gathered in one task. Rows are first spread by ranges of
+    ``groups`` and ``order``; a row's rank is its place inside its range plus the
+    number of the group's rows in lower ranges. ``store`` keeps the ranges as
+    dealt, so that a lost executor cannot change them; it must write where all
+    executors can read. ``order`` should leave no ties, and ``groups`` no nulls.
+    """
+    ranges = store(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    keys = [*groups, "_range"]
+    group = Window.partitionBy(*groups)
+    lower = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (
+        ranges.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .select(*keys, F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_lower"), F.sum("_rows").over(group).alias("group_size"))
+    )
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return ranges.join(sizes, keys).withColumn("rank", F.col("_lower") + inside).drop("_range", "_lower")

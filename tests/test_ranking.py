@@ -57,3 +57,16 @@ def test_top_values_per_customer_breaks_ties_by_name_and_skips_null_scores(spark
     top = ranking.top_values_per_customer(scores, "host", "host_affinity_score", 3)
     got = sorted((r["cust_id"], r["rank"], r["host"]) for r in top.collect())
     assert got == [(1, 1, "Cal"), (1, 2, "Ann"), (1, 3, "Bea"), (2, 1, "Bea")]
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_exact_ranks_across_ranges(spark, groups):
+    """One group holds most rows, so its ranks cross several ranges."""
+    rows = [("a" if k % 10 else "b", k * 7919 % 101, k) for k in range(3000)]
+    df = spark.createDataFrame(rows, "g string, score long, id long").repartition(6)
+    got = ranking.exact_ranks(df, groups, [F.col("score").desc(), F.col("id")])
+    expected = set()
+    for name in ("a", "b") if groups else (None,):
+        mine = sorted((r for r in rows if name in (None, r[0])), key=lambda r: (-r[1], r[2]))
+        expected |= {(*r, rank, len(mine)) for rank, r in enumerate(mine, start=1)}
+    assert {tuple(r) for r in got.select("g", "score", "id", "rank", "group_size").collect()} == expected
