@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtime.sources.schemas import SCHEMAS
+from airtime.sources.schemas import REQUIRED, SCHEMAS
 
 
 def load_source(
@@ -15,10 +18,15 @@ def load_source(
     name: str,
     location: str,
     format: str = "parquet",
+    check_files: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read one input table with its declared schema.
 
+    A table without one of the declared columns is an error. ``check_files``
+    also looks for single files without a required one, which takes a Spark job:
+    jobs that read a table again and again leave it out.
+
     ``format`` is any Spark data source (``parquet``, ``csv``, ``json``,
     ``orc`` ...). For ``jdbc`` pass ``location`` as the table name and the
     connection in ``options`` (``url``, and ``partitionColumn``,
@@ -31,26 +39,39 @@ def load_source(
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     loaded = spark.read.schema(schema).format(format).options(**options).load(location)
     if format in ("parquet", "orc"):
-        check_columns(loaded, format)
+        check_table_columns(loaded, location, format)
+        if check_files:
+            check_file_columns(loaded, [c for c in REQUIRED[name] if c in loaded.columns])
     return loaded
 
 
-def check_columns(loaded: DataFrame, format: str) -> None:
-    """Raise ``ValueError`` if a file lacks a column that ``loaded`` declares; it would read as null.
+def check_table_columns(loaded: DataFrame, location: str, format: str) -> None:
+    """Raise ``ValueError`` if the table lacks a column that ``loaded`` declares; it would read as null.
 
-    Only file footers are read, several at once.
+    Spark looks at one file for this, however many there are.
     """
-    spark = loaded.sparkSession
+    try:
+        there = {c.lower() for c in loaded.sparkSession.read.format(format).load(location).columns}
+    except AnalysisException:  # a folder without files has no columns to compare
+        return
+    absent = [c for c in loaded.columns if c.lower() not in there]
+    if absent:
+        raise ValueError(f"{location} has no column {', '.join(absent)}")
+
 
-    def missing(file: str) -> str | None:
-        there = {c.lower() for c in spark.read.format(format).load(file).columns}
-        absent = [c for c in loaded.columns if c.lower() not in there]
-        return f"{file} has no column {', '.join(absent)}" if absent else None
+def check_file_columns(loaded: DataFrame, required: list[str]) -> None:
+    """Raise ``ValueError`` if some file holds no value at all in a ``required`` column.
 
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        faults = [fault for fault in pool.map(missing, loaded.inputFiles()) if fault]
-    if faults:
-        raise ValueError("; ".join(faults))
+    The search for nulls runs in Spark tasks, and file statistics let it skip
+    files that have none. Only if there are nulls are values counted by file.
+    """
+    missing = reduce(or_, [F.col(c).isNull() for c in required])
+    if loaded.where(missing).isEmpty():
+        return
+    filled = loaded.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in required])
+    fault = filled.where(reduce(or_, [F.col(c) == 0 for c in required])).first()
+    if fault:
+        raise ValueError(f"{fault['file']} has no values in {', '.join(c for c in required if fault[c] == 0)}")
 
 
 @dataclass(frozen=True)
@@ -65,7 +86,7 @@ class Tables:
         return f"{self.base.rstrip('/')}/{name}.{self.format}"
 
     def read(self, name: str) -> DataFrame:
-        return load_source(self.spark, name, self.path(name), self.format)
+        return load_source(self.spark, name, self.path(name), self.format, check_files=False)
 
     def order_lines(self) -> DataFrame:
         return self.read("order_lines")

@@ -99,3 +99,13 @@ SCHEMAS: dict[str, StructType] = {
     "department_affinity_score": score_schema("department"),
     "host_affinity_score": score_schema("host"),
 }
+
+#: Columns of each table that are filled in every row.
+REQUIRED: dict[str, tuple[str, ...]] = {
+    "order_lines": ("customer_id", "order_number", "showing_id", "order_date_time", "company", "loaded_at"),
+    "showings": ("showing_id", "show_brand", "brand", "department"),
+    "customer_contacts": ("customer_id", "primary_address1", "primary_city", "primary_state", "primary_country"),
+    "lifetime_values": ("customer_id", "week_of", "computed_at"),
+    "campaign_requests": ("request_id", "requested_at", "num_total", "sample_seed"),
+    **{f"{dim}_affinity_score": ("cust_id", dim) for dim in ("show_brand", "brand", "department", "host")},
+}
