@@ -15,8 +15,10 @@ def connected_components(
 
     Each pass hangs the larger neighbours of every node below its smallest
     neighbour, then does the same with the smaller ones. Paths at least halve,
-    so passes grow with the logarithm of the longest one. A node with very many
-    links is aggregated before it is shuffled, and its join can be split.
+    so passes grow with the logarithm of the longest one.
+
+    A node may have a large share of all links. Its smallest neighbour is stored
+    before it is joined back to them, so that Spark can split the join.
 
     ``store`` computes a table once and cuts its lineage; it must write where
     all executors can read. Links with a null end are ignored.
@@ -28,9 +30,11 @@ def connected_components(
     while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != state:
         state = now
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        hung = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = store(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+        hung = store(
+            both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        )
+        lowest = store(hung.groupBy("a").agg(F.min("b").alias("low")))
         hung = hung.join(lowest, "a")
         links = store(
             hung.select("a", F.col("low").alias("b"))
