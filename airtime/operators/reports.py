@@ -142,9 +142,9 @@ def clv_snapshot_coverage(
 
 
 def load_campaign_requests(requests: DataFrame) -> DataFrame:
-    """Requests with their lead attribute and whether they can run."""
+    """Requests with their lead attribute and whether they can run. A blank value counts as none."""
     def given(c: str):
-        return F.col(c).isNotNull() & (F.col(c) != "")
+        return F.trim(c) != ""
 
     lead = (
         F.when(given("show_brand"), F.col("show_brand"))

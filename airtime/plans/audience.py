@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.dates import DateLike
-from airtime.functions.text import normalise_request_py
+from airtime.functions.text import normalise_attribute, normalise_attribute_py, normalise_request_py
 from airtime.operators.merge import merge_tiers
 from airtime.operators.tiers import (
     band_candidates,
@@ -57,7 +57,7 @@ def quota(n: int, pct: int) -> int:
 
 
 def _given(value: str | None) -> bool:
-    return value is not None and value != ""
+    return value is not None and value.strip() != ""
 
 
 @dataclass(frozen=True)
@@ -198,6 +198,27 @@ def target_customer_list(
     return stored
 
 
+def resolve_name(showings: DataFrame, name: str) -> tuple[str, str | None]:
+    """What a bare name is, ``show_brand`` or ``brand``, and the department that most of its showings have.
+
+    A name that is both counts as a show brand. Of equally frequent departments
+    the first by code point is taken. Case does not matter. Fails if no showing
+    carries the name.
+    """
+    departments = normalise_attribute("department", F.col("department"))
+    for dim in ("show_brand", "brand"):
+        wanted = normalise_attribute_py(dim, name)
+        if wanted is None:
+            continue
+        carrying = showings.where(normalise_attribute(dim, F.col(dim)) == F.lit(wanted))
+        counted = carrying.groupBy(departments.alias("department")).agg(F.count("*").alias("n"))
+        # Showings without a department come last: they only tell that the name exists.
+        best = counted.orderBy(F.col("department").isNull(), F.desc("n"), "department").first()
+        if best is not None:
+            return dim, best["department"]
+    raise ValueError(f"{name!r} is neither a show brand nor a brand of any showing")
+
+
 def audience_tier_counts(
     scores: dict[str, DataFrame],
     lifetime_values: DataFrame,
@@ -241,5 +262,6 @@ __all__ = [
     "band_candidates",
     "build_audience",
     "quota",
+    "resolve_name",
     "target_customer_list",
 ]

@@ -12,13 +12,14 @@ audience jobs default to an example campaign; pass your own.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.dates import DateLike, iso_monday
 from airtime.functions.text import normalise_request_py
-from airtime.operators import approx, eligibility, ranking, reports, tiers
+from airtime.operators import approx, eligibility, households, ranking, reports, tiers
 from airtime.operators.baseline import attribute_baseline as _attribute_baseline
 from airtime.operators.baseline import host_baseline as _host_baseline
 from airtime.operators.credits import host_credits as _host_credits
@@ -27,11 +28,13 @@ from airtime.operators.weighting import customer_totals, weighted_lines
 from airtime.operators.weighting import inverse_score_weights as _weights
 from airtime.plans import audience as _audience
 from airtime.plans import campaigns as _campaigns
-from airtime.plans import scoring
-from airtime.sources.readers import Tables
+from airtime.plans import backtest, mailing, recommendations, scoring, segments
+from airtime.sources.readers import Tables, load_source
 from airtime.sources.workspace import Workspace
 from airtime.sources.writers import publish_scores, store_partitioned
 
+logger = logging.getLogger(__name__)
+
 COMPANY = "MAIN"
 MIN_ORDERS = 10
 SEED = 42
@@ -60,8 +63,9 @@ def _lines(tables: Tables, as_of, company) -> DataFrame:
 # --- loading -------------------------------------------------------------
 
 def load_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Raw order lines under their declared schema, every row kept."""
-    return Tables(spark, base).order_lines()
+    """Raw order lines under their declared schema, every row kept and every file checked."""
+    tables = Tables(spark, base)
+    return load_source(spark, "order_lines", tables.path("order_lines"), tables.format)
 
 
 def load_campaign_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -287,6 +291,53 @@ def host_affinity_drift(
     return scoring.host_affinity_drift(t.order_lines(), t.showings(), _as_of(t, as_of), company, min_orders)
 
 
+def affinity_backtest(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike = "2024-06-03",
+    company: str = COMPANY,
+    min_orders: int = MIN_ORDERS,
+    days: int = 28,
+) -> DataFrame:
+    """Scores of a past week against the purchases of the weeks after it."""
+    t = Tables(spark, base)
+    lines = _lines(t, as_of, company)
+    scores = {d: scoring.score_table(scoring.affinity(lines, d, min_orders), d) for d in scoring.DIMENSIONS}
+    return backtest.affinity_backtest(scores, t.order_lines(), t.showings(), as_of, company, days)
+
+
+def brand_recommendations(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike | None = None,
+    company: str = COMPANY,
+    min_orders: int = MIN_ORDERS,
+    k: int = 5,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Each established customer's ``k`` most promising brands that they never bought.
+
+    The error on scores held out of training, beside that of each brand's mean,
+    is stored as table ``brand_recommendation_error`` and logged.
+    """
+    known = recommendations.numbered_scores(brand_affinity(spark, base, as_of, company, min_orders))
+    report = publish_scores(recommendations.held_out_error(known), _workspace(spark, workspace).table("brand_recommendation_error"))
+    logger.info("brand recommendations: %s", report.first())
+    return recommendations.brand_recommendations(known, k)
+
+
+def customer_segments(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike | None = None,
+    company: str = COMPANY,
+    min_orders: int = MIN_ORDERS,
+    k: int = 8,
+) -> DataFrame:
+    """Established customers in ``k`` groups of similar presenter taste."""
+    return segments.customer_segments(folded_host_affinity(spark, base, as_of, company, min_orders), k)
+
+
 # --- approximate statistics -----------------------------------------------
 
 def approx_host_reach(spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY) -> DataFrame:
@@ -446,6 +497,29 @@ def target_customer_list(
     return _audience.target_customer_list(t.score_tables(), t.lifetime_values(), t.contacts(), request, export_dir)
 
 
+def audience_from_name(
+    spark: SparkSession,
+    base: str,
+    name: str = "nova craft",
+    host: str | None = None,
+    num_total: int = AUDIENCE_SIZE,
+    as_of: DateLike | None = None,
+    seed: int = SEED,
+    workspace: str | None = None,
+) -> DataFrame:
+    """The list and export of ``target_customer_list`` for a bare name.
+
+    Whether it is a show brand or a brand, and the department to search, come
+    from the showings; an unknown name fails before anything is built.
+    """
+    lead, department = _audience.resolve_name(Tables(spark, base).showings(), name)
+    values = {"show_brand": None, "brand": None, lead: name}
+    listed = target_customer_list(
+        spark, base, **values, department=department, host=host, num_total=num_total, as_of=as_of, seed=seed, workspace=workspace
+    )
+    return listed.withColumns({"lead": F.lit(lead), "department": F.lit(department).cast("string")})
+
+
 def audience_tier_counts(
     spark: SparkSession,
     base: str,
@@ -474,6 +548,27 @@ def campaign_overlap_report(spark: SparkSession, base: str, workspace: str | Non
     return _campaigns.campaign_overlap_report(campaign_audience_batch(spark, base, workspace))
 
 
+def contact_households(spark: SparkSession, base: str) -> DataFrame:
+    """Customers grouped by shared e-mail or postal address."""
+    return households.contact_households(Tables(spark, base).contacts())
+
+
+def campaign_mailing_plan(spark: SparkSession, base: str, gap_days: int = 14, workspace: str | None = None) -> DataFrame:
+    """Which rows of the stored campaign lists are mailed: one per household, with a pause between campaigns."""
+    t = Tables(spark, base)
+    lists = campaign_audience_batch(spark, base, workspace)
+    return mailing.mailing_plan(lists, t.campaign_requests(), households.contact_households(t.contacts()), gap_days)
+
+
+def campaign_response(
+    spark: SparkSession, base: str, company: str = COMPANY, days: int = 28, workspace: str | None = None
+) -> DataFrame:
+    """What listed and unlisted customers bought after each stored campaign request."""
+    t = Tables(spark, base)
+    lists = campaign_audience_batch(spark, base, workspace)
+    return mailing.campaign_response(lists, t.campaign_requests(), t.order_lines(), t.showings(), t.contacts(), company, days)
+
+
 def audience_from_fresh_scores(
     spark: SparkSession,
     base: str,
