@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtime.functions.numbers import round_half_up
 from airtime.functions.text import normalise_attribute
 from airtime.operators.credits import HOST_SLOTS
+from airtime.operators.eligibility import line_count
 
 
 def with_percentage(counts: DataFrame, count_col: str = "num_orders") -> DataFrame:
@@ -30,10 +31,10 @@ def host_baseline(eligible: DataFrame) -> DataFrame:
     """
     slots = F.array(*[F.nullif(F.col(s), F.lit("")) for s in HOST_SLOTS])
     per_slot = (
-        eligible.select("order_number", F.posexplode(slots).alias("slot", "host"))
+        eligible.select(line_count(eligible).alias("lines"), F.posexplode(slots).alias("slot", "host"))
         .where(F.col("host").isNotNull())
         .groupBy("slot", "host")
-        .agg(F.count("order_number").alias("n"))
+        .agg(F.sum("lines").alias("n"))
     )
     counts = (
         per_slot.select("host", "n")
@@ -48,9 +49,9 @@ def attribute_baseline(eligible: DataFrame, dim: str) -> DataFrame:
     """Each normalised value's percentage of all lines carrying a value."""
     value = normalise_attribute(dim, F.col(dim))
     counts = (
-        eligible.select(value.alias("value"))
+        eligible.select(value.alias("value"), line_count(eligible).alias("lines"))
         .where(F.col("value").isNotNull())
         .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("num_orders"))
+        .agg(F.sum("lines").alias("num_orders"))
     )
     return with_percentage(counts)

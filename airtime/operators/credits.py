@@ -29,7 +29,7 @@ def attribute_credit(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct credits ``(cust_id, order_number, sps, amount, value)``,
-    hash-partitioned by ``(cust_id, value, order_number)``.
+    those of one order and value in one partition.
 
     ``dim`` picks the normal form applied to every slot (``host`` for
     presenter title case). ``carry`` names extra columns that are constant
@@ -38,13 +38,13 @@ def attribute_credit(
     value_name = value_name or dim
     values = F.array(*[normalise_attribute(dim, F.col(s)) for s in slots])
     exploded = lines.select(*CREDIT_KEYS, *carry, F.explode(values).alias(value_name))
-    # One shuffle on (customer, value, order) serves both this de-duplication
-    # and the per-order sums that follow: both group by a superset of these
-    # keys. Keying by order spreads a very large customer over many tasks.
-    keyed = exploded.where(F.col(value_name).isNotNull()).repartition(
-        "cust_id", value_name, "order_number"
-    )
-    return keyed.distinct()
+    exploded = exploded.where(F.col(value_name).isNotNull())
+    # This de-duplication and the per-order sums that follow need an order's
+    # credits in one place. Counted lines have them so; others are shuffled once
+    # for both. Keying by order spreads a very large customer over many tasks.
+    if "line_count" not in lines.columns:
+        exploded = exploded.repartition("cust_id", value_name, "order_number")
+    return exploded.distinct()
 
 
 def host_credits(weighted: DataFrame) -> DataFrame:

@@ -99,6 +99,41 @@ def eligible_sales(
     return with_showing(lines, showings)
 
 
+COUNTED_KEYS = ("cust_id", "order_number", "showing_id", "calculated_order_total")
+
+
+def counted_sales(
+    order_lines: DataFrame,
+    showings: DataFrame,
+    as_of: DateLike,
+    company: str = "MAIN",
+    weeks: int = 52,
+) -> DataFrame:
+    """The lines of ``eligible_sales`` for scoring: equal ones once, with their number in ``line_count``.
+
+    Totals, credits and baselines of all dimensions start with this same
+    shuffle of four columns, so Spark reads and shuffles the order lines once
+    for all of them. An order's lines stay together, which the later steps need.
+    """
+    # Joins by customer and showing ask for these not to be null. Stated here, it holds in every branch.
+    known = F.col("customer_id").isNotNull() & F.col("showing_id").isNotNull()
+    lines = order_lines.where(in_window(as_of, weeks) & qualifying_rules(company) & known)
+    counted = (
+        lines.select(F.col("customer_id").alias("cust_id"), *COUNTED_KEYS[1:])
+        .repartition("cust_id", "order_number")
+        .groupBy(*COUNTED_KEYS)
+        .agg(F.count("*").alias("line_count"))
+    )
+    return counted.join(showings.select(*SHOWING_COLUMNS), "showing_id").select(
+        *COUNTED_KEYS, "line_count", *SHOWING_COLUMNS[1:]
+    )
+
+
+def line_count(lines: DataFrame) -> Column:
+    """How many lines each row stands for: 1 unless equal lines were counted."""
+    return F.col("line_count").cast("int") if "line_count" in lines.columns else F.lit(1)
+
+
 REASONS = (
     "outside_window",
     "no_showing",

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.operators.eligibility import line_count
+
 #: Parts that each customer's lines are spread over when totals are joined back.
 SPREAD = 16
 
@@ -30,12 +32,13 @@ def customer_totals(eligible: DataFrame) -> DataFrame:
     customer and task after it, so a customer with a very large share of
     all lines is spread over many tasks.
     """
+    n = line_count(eligible)
     return eligible.groupBy("cust_id").agg(
         F.count_distinct("order_number").alias("total_orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("calculated_order_total").cast("decimal(28,2)").alias("total_spend"),
-        F.sum("sps").alias("total_sps"),
-        F.sum(inverse_score()).alias("inverse_sum"),
+        F.sum(n).cast("long").alias("lines"),
+        F.sum(n * F.col("calculated_order_total")).cast("decimal(28,2)").alias("total_spend"),
+        F.sum(n * F.col("sps")).alias("total_sps"),
+        F.sum(n * inverse_score()).alias("inverse_sum"),
     )
 
 

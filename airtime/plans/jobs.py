@@ -57,6 +57,12 @@ def _workspace(spark: SparkSession, workspace: str | None) -> Workspace:
 
 
 def _lines(tables: Tables, as_of, company) -> DataFrame:
+    """Every eligible line, for listings."""
+    return eligibility.eligible_sales(tables.order_lines(), tables.showings(), _as_of(tables, as_of), company)
+
+
+def _counted(tables: Tables, as_of, company) -> DataFrame:
+    """Eligible lines, equal ones counted, for scores."""
     return scoring.scoring_lines(tables.order_lines(), tables.showings(), _as_of(tables, as_of), company)
 
 
@@ -148,11 +154,11 @@ def host_credits(spark: SparkSession, base: str, as_of: DateLike | None = None,
 
 
 def customer_host_shares(spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY) -> DataFrame:
-    return scoring.host_shares(_lines(Tables(spark, base), as_of, company))
+    return scoring.host_shares(_counted(Tables(spark, base), as_of, company))
 
 
 def customer_host_ranking(spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY) -> DataFrame:
-    shares = scoring.host_shares(_lines(Tables(spark, base), as_of, company))
+    shares = scoring.host_shares(_counted(Tables(spark, base), as_of, company))
     return ranked_by_share(shares, "host").withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -169,7 +175,7 @@ def customer_top_hosts(
 
     Ties in score go to the presenter name that sorts first.
     """
-    scores = scoring.host_affinity(_lines(Tables(spark, base), as_of, company), min_orders)
+    scores = scoring.host_affinity(_counted(Tables(spark, base), as_of, company), min_orders)
     top = ranking.top_values_per_customer(scores, "host", "host_affinity_score", k)
     return top.select(
         "cust_id", "host", "host_affinity_score", "orders", "spend", F.col("rank").cast("int").alias("rank")
@@ -189,38 +195,38 @@ def attribute_baseline(
 def established_customers(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    return scoring.established_customers(_lines(Tables(spark, base), as_of, company), min_orders)
+    return scoring.established_customers(_counted(Tables(spark, base), as_of, company), min_orders)
 
 
 def host_affinity(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    return scoring.host_affinity(_lines(Tables(spark, base), as_of, company), min_orders)
+    return scoring.host_affinity(_counted(Tables(spark, base), as_of, company), min_orders)
 
 
 def show_brand_affinity(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    return scoring.attribute_affinity(_lines(Tables(spark, base), as_of, company), "show_brand", min_orders)
+    return scoring.attribute_affinity(_counted(Tables(spark, base), as_of, company), "show_brand", min_orders)
 
 
 def brand_affinity(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    return scoring.attribute_affinity(_lines(Tables(spark, base), as_of, company), "brand", min_orders)
+    return scoring.attribute_affinity(_counted(Tables(spark, base), as_of, company), "brand", min_orders)
 
 
 def department_affinity(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    return scoring.attribute_affinity(_lines(Tables(spark, base), as_of, company), "department", min_orders)
+    return scoring.attribute_affinity(_counted(Tables(spark, base), as_of, company), "department", min_orders)
 
 
 def folded_host_affinity(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
     """One row per established customer, one column per scorable presenter."""
-    return scoring.folded_host_affinity(_lines(Tables(spark, base), as_of, company), min_orders)
+    return scoring.folded_host_affinity(_counted(Tables(spark, base), as_of, company), min_orders)
 
 
 def publish_folded_affinity(
@@ -245,7 +251,7 @@ def publish_host_scores(
     workspace: str | None = None,
 ) -> DataFrame:
     location = _workspace(spark, workspace).table("host_affinity_score")
-    return scoring.publish_host_scores(_lines(Tables(spark, base), as_of, company), location, min_orders)
+    return scoring.publish_host_scores(_counted(Tables(spark, base), as_of, company), location, min_orders)
 
 
 def publish_attribute_scores(
@@ -258,7 +264,7 @@ def publish_attribute_scores(
 ) -> DataFrame:
     ws = _workspace(spark, workspace)
     locations = {d: ws.table(f"{d}_affinity_score") for d in scoring.DIMENSIONS}
-    return scoring.publish_attribute_scores(_lines(Tables(spark, base), as_of, company), locations, min_orders)
+    return scoring.publish_attribute_scores(_counted(Tables(spark, base), as_of, company), locations, min_orders)
 
 
 def host_affinity_history(
@@ -301,7 +307,7 @@ def affinity_backtest(
 ) -> DataFrame:
     """Scores of a past week against the purchases of the weeks after it."""
     t = Tables(spark, base)
-    lines = _lines(t, as_of, company)
+    lines = _counted(t, as_of, company)
     scores = {d: scoring.score_table(scoring.affinity(lines, d, min_orders), d) for d in scoring.DIMENSIONS}
     return backtest.affinity_backtest(scores, t.order_lines(), t.showings(), as_of, company, days)
 
@@ -350,7 +356,7 @@ def approx_host_reach(spark: SparkSession, base: str, as_of: DateLike | None = N
 def approx_affinity_quantiles(
     spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    scores = scoring.host_affinity(_lines(Tables(spark, base), as_of, company), min_orders)
+    scores = scoring.host_affinity(_counted(Tables(spark, base), as_of, company), min_orders)
     return approx.approx_affinity_quantiles(scores)
 
 

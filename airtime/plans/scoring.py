@@ -2,16 +2,16 @@
 
 Plan shape (one Spark job per result):
 
-    order_lines ─filter (pushed to the scan)─ join showings (broadcast if small)
-        ├─ customer totals: partial agg → exchange(cust, order) → exchange(cust)
-        ├─ credits: explode → exchange(cust, value, order) → dedupe + per-order
-        │           sums in place → partial agg → exchange(cust, value)
+    order_lines ─filter (pushed to the scan)→ exchange(cust, order) → count equal lines
+        ├─ customer totals: partial agg → exchange(cust)
+        ├─ credits: explode → dedupe + per-order sums in place → partial agg → exchange(cust, value)
         └─ baseline: per-slot partial counts → tiny exchange → scalar total
     pairs ⋈ totals on cust → gate window over pairs → ⋈ baseline → scores
 
-Only two shuffles carry line-level data, both narrow and both keyed by
-order, so a customer holding a large share of all lines is spread over many
-tasks; everything after them works on aggregates.
+Each branch joins showings (broadcast if small). The first exchange is the only
+one with line-level data and is the same in all branches and dimensions, so Spark
+runs it once. It is keyed by order, so a customer holding a large share of all
+lines is spread over many tasks; everything after it works on aggregates.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from airtime.functions.dates import DateLike, iso_monday
 from airtime.operators.affinity import score_against_baseline
 from airtime.operators.baseline import attribute_baseline, host_baseline
 from airtime.operators.credits import HOST_SLOTS, attribute_credit
-from airtime.operators.eligibility import eligible_sales
+from airtime.operators.eligibility import counted_sales
 from airtime.operators.fold import fold_affinity, unique_column_names
 from airtime.operators.shares import history_gate, value_shares
 from airtime.operators.weighting import customer_totals
@@ -43,8 +43,8 @@ def scoring_lines(
     company: str = "MAIN",
     weeks: int = 52,
 ) -> DataFrame:
-    """Eligible lines, the input of every scorer."""
-    return eligible_sales(order_lines, showings, as_of, company, weeks)
+    """Eligible lines, equal ones counted: the input of every scorer."""
+    return counted_sales(order_lines, showings, as_of, company, weeks)
 
 
 def host_shares(lines: DataFrame) -> DataFrame:
@@ -57,16 +57,16 @@ def established_customers(lines: DataFrame, min_orders: int = 10) -> DataFrame:
     return history_gate(host_shares(lines), min_orders)
 
 
-def host_affinity(lines: DataFrame, min_orders: int = 10) -> DataFrame:
+def host_affinity(lines: DataFrame, min_orders: int = 10, baseline: DataFrame | None = None) -> DataFrame:
     """Long host scores of customers with enough presenter-credited history.
 
     The customer side is title-cased; the baseline keeps raw spellings, so a
-    presenter is scored only where a raw spelling equals its title case.
+    presenter is scored only where a raw spelling equals its title case. A
+    ``baseline`` computed before can be given.
     """
     gated = established_customers(lines, min_orders)
-    return score_against_baseline(
-        gated, host_baseline(lines), "host", "host_affinity_score", "host"
-    )
+    baseline = host_baseline(lines) if baseline is None else baseline
+    return score_against_baseline(gated, baseline, "host", "host_affinity_score", "host")
 
 
 def attribute_affinity(lines: DataFrame, dim: str, min_orders: int = 10) -> DataFrame:
@@ -148,8 +148,8 @@ def folded_host_affinity(lines: DataFrame, min_orders: int = 10, hosts: list[str
     presenter, the score of a customer who never bought from them. Without
     ``hosts`` the columns are every presenter spelling that can be scored
     (its raw form equals its title case), largest share first. The baseline,
-    one row per spelling, is the only thing collected, once, to name the
-    columns and their fills.
+    one row per spelling, is computed once and collected, to name the columns
+    and their fills.
     """
     from airtime.functions.text import title_case
 
@@ -163,7 +163,8 @@ def folded_host_affinity(lines: DataFrame, min_orders: int = 10, hosts: list[str
         hosts = [r["host"] for r in rows if r["scorable"]]
     defaults = {r["host"]: -r["baseline"] for r in rows if r["host"] in set(hosts)}
     columns = unique_column_names(hosts)
-    return fold_affinity(host_affinity(lines, min_orders), columns, defaults)
+    known = lines.sparkSession.createDataFrame([(r["host"], r["baseline"]) for r in rows], "host string, baseline double")
+    return fold_affinity(host_affinity(lines, min_orders, known), columns, defaults)
 
 
 def mondays(first: DateLike, last: DateLike) -> list:

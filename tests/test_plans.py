@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from airtime.plans import jobs
@@ -49,9 +51,15 @@ def test_scoring_window_and_rules_reach_the_scan(spark):
         assert needle in pushed
 
 
-def test_credits_shuffle_lines_once(spark):
-    plan = _plan(jobs.host_affinity(spark, tables_dir("sf0.001")))
-    assert plan.count("REPARTITION_BY_COL") == 1
+@pytest.mark.parametrize("name", ["host_affinity", "brand_affinity", "audience_from_fresh_scores"])
+def test_scores_read_and_shuffle_lines_once(spark, name):
+    """The plan that ran holds one scan of the order lines; all other branches reuse its shuffle."""
+    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[customer_id#\d+L,order_number", ran)) == 1
+    shuffles = [line for line in ran.splitlines() if "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" not in line for line in shuffles) == 1 < len(shuffles)
 
 
 def test_tiers_cut_with_top_k(spark):
