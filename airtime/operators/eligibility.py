@@ -118,11 +118,13 @@ def counted_sales(
     # Joins by customer and showing ask for these not to be null. Stated here, it holds in every branch.
     known = F.col("customer_id").isNotNull() & F.col("showing_id").isNotNull()
     lines = order_lines.where(in_window(as_of, weeks) & qualifying_rules(company) & known)
+    return count_lines(lines.select(F.col("customer_id").alias("cust_id"), *COUNTED_KEYS[1:]), showings)
+
+
+def count_lines(lines: DataFrame, showings: DataFrame) -> DataFrame:
+    """Equal lines once, with their number in ``line_count`` and the columns of their showing."""
     counted = (
-        lines.select(F.col("customer_id").alias("cust_id"), *COUNTED_KEYS[1:])
-        .repartition("cust_id", "order_number")
-        .groupBy(*COUNTED_KEYS)
-        .agg(F.count("*").alias("line_count"))
+        lines.repartition("cust_id", "order_number").groupBy(*COUNTED_KEYS).agg(F.sum(line_count(lines)).alias("line_count"))
     )
     return counted.join(showings.select(*SHOWING_COLUMNS), "showing_id").select(
         *COUNTED_KEYS, "line_count", *SHOWING_COLUMNS[1:]

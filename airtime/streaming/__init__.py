@@ -7,7 +7,12 @@ lines.
 """
 
 from airtime.streaming.feed import order_line_stream
-from airtime.streaming.affinity import streaming_affinity, streaming_attribute_affinity, streaming_host_affinity
+from airtime.streaming.affinity import (
+    streaming_affinity,
+    streaming_attribute_affinity,
+    streaming_host_affinity,
+    streaming_weekly_scores,
+)
 from airtime.streaming.sink import land_eligible_lines
 from airtime.streaming.weekly import weekly_host_lines
 
@@ -17,5 +22,6 @@ __all__ = [
     "streaming_affinity",
     "streaming_attribute_affinity",
     "streaming_host_affinity",
+    "streaming_weekly_scores",
     "weekly_host_lines",
 ]

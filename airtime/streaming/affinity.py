@@ -1,134 +1,26 @@
 """Affinity scores kept current while order lines stream in.
 
-Two streaming queries read the same feed of order-line files (late lines
-included; a line counts when its order time lies in the 52-week window) and
-serve every requested dimension at once (presenter, show brand, brand,
-department):
-
-* **credits** — every eligible line is credited to its normalised values of
-  each dimension (presenters title-cased, from both slots), and one stateful
-  de-duplication (Spark's state store) lets through only credits
-  ``(dimension, customer, value, order, score, amount)`` and
-  customer-value orders it has not seen before. Each micro-batch therefore
-  yields exact additive changes to the orders, spend and inverse-score sum
-  of every customer and value it touches.
-* **lines** — stateless: each micro-batch adds to every customer's sum of
-  inverse showing scores and to the line count of every baseline value
-  (repeated lines count, as in the batch jobs). Presenters keep their raw
-  spelling per slot; the other dimensions count their normal form.
-
-Both write their changes as aggregates into their own ``batch_id``
-partition, so a micro-batch replayed after a restart replaces itself rather
-than counting twice, and the de-duplication state lives in the checkpoint.
-After each credits batch the scores of every dimension are recomputed from
-the accumulated changes — one row per customer and value, never the lines —
-and each score table is replaced.
+After each micro-batch the score tables are what the batch jobs would give for
+all lines read so far, late and repeated ones included. Totals, credits and
+baselines all come from the same landed lines (see ``landing``), so no table ever
+mixes them from different batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from airtime.functions.dates import DateLike
-from airtime.functions.numbers import round_half_up
-from airtime.functions.text import DIMENSIONS, normalise_attribute
-from airtime.operators.affinity import score_against_baseline
-from airtime.operators.baseline import with_percentage
-from airtime.operators.credits import HOST_SLOTS
-from airtime.operators.eligibility import in_window
-from airtime.operators.shares import history_gate
-from airtime.operators.weighting import inverse_score
-from airtime.streaming.feed import order_line_stream, qualifying_stream
+from airtime.functions.text import DIMENSIONS
+from airtime.plans import scoring
+from airtime.streaming.landing import land_lines, landed_window, note_progress, read_or_empty, run_available
 
-KEYS = ("kind", "dimension", "cust_id", "value", "order_number", "sps", "calculated_order_total")
 ATTRIBUTE_DIMENSIONS = ("show_brand", "brand", "department")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _credit_values(dims: Sequence[str]) -> Column:
-    """Every (dimension, normalised value) a line is credited to."""
-    parts = []
-    for dim in dims:
-        for slot in HOST_SLOTS if dim == "host" else (dim,):
-            parts.append(F.struct(F.lit(dim).alias("dimension"), normalise_attribute(dim, F.col(slot)).alias("value")))
-    return F.array(*parts)
-
-
-def _baseline_values(dims: Sequence[str]) -> Column:
-    """Every (dimension, slot, value) a line counts for in the baselines."""
-    parts = []
-    for dim in dims:
-        if dim == "host":
-            for i, slot in enumerate(HOST_SLOTS):
-                value = F.nullif(F.col(slot), F.lit(""))
-                parts.append(F.struct(F.lit(dim).alias("dimension"), F.lit(i).alias("slot"), value.alias("value")))
-        else:
-            value = normalise_attribute(dim, F.col(dim))
-            parts.append(F.struct(F.lit(dim).alias("dimension"), F.lit(0).alias("slot"), value.alias("value")))
-    return F.array(*parts)
-
-
-def current_scores(spark: SparkSession, state: str, dim: str, min_orders: int = 10) -> DataFrame:
-    """Affinity of one dimension from the accumulated changes under ``state``:
-    ``cust_id, <dim>, orders, spend, share, baseline, <dim>_affinity_score``."""
-    pairs = (
-        _read(
-            spark,
-            f"{state}/pairs",
-            "dimension string, cust_id long, value string, orders long, spend decimal(28,2), inverse double",
-        )
-        .where(F.col("dimension") == dim)
-        .groupBy("cust_id", "value")
-        .agg(
-            F.sum("orders").alias("orders"),
-            F.sum("spend").cast("decimal(28,2)").alias("spend"),
-            F.sum("inverse").alias("inverse"),
-        )
-        .where(F.col("orders") > 0)
-    )
-    totals = (
-        _read(spark, f"{state}/totals", "cust_id long, inverse_sum double")
-        .groupBy("cust_id")
-        .agg(F.sum("inverse_sum").alias("inverse_sum"))
-    )
-    share = round_half_up(F.try_divide(F.col("inverse"), F.col("inverse_sum")), 4) * 100
-    shares = pairs.join(totals, "cust_id").select(
-        "cust_id", F.col("value").alias(dim), "orders", "spend", share.cast("double").alias("share")
-    )
-    per_slot = (
-        _read(spark, f"{state}/slots", "dimension string, slot int, value string, n long")
-        .where(F.col("dimension") == dim)
-        .groupBy("slot", "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    # A presenter spelling with equal counts in both slots counts once, as in
-    # the batch baseline; the other dimensions have one slot.
-    counts = per_slot.select("value", "n").distinct().groupBy("value").agg(F.sum("n").cast("long").alias("num_orders"))
-    return score_against_baseline(
-        history_gate(shares, min_orders), with_percentage(counts), dim, f"{dim}_affinity_score", "value"
-    )
-
-
 def streaming_affinity(
     spark: SparkSession,
     source: str,
@@ -136,100 +28,45 @@ def streaming_affinity(
     state: str,
     scores: dict[str, str],
     checkpoint: str,
-    as_of: DateLike,
+    as_of: DateLike | None = None,
     company: str = "MAIN",
     min_orders: int = 10,
     max_files_per_trigger: int | None = None,
     refresh_every: int = 1,
 ) -> dict[str, DataFrame]:
-    """Run both queries over everything available; return each dimension's
-    final scores read back from its table.
+    """Take in everything available; return each dimension's scores read back from its table.
 
-    ``scores`` maps each dimension to its score table, ``state`` holds the
-    accumulated changes, ``checkpoint`` the progress and de-duplication
-    state. A restart must name the same dimensions as the first run.
-    Scores are rewritten after every ``refresh_every``-th credits batch and
-    always once at the end; a larger value saves rescoring work while a long
-    backlog is caught up.
+    ``scores`` maps each dimension to its score table, ``state`` holds the landed
+    lines, ``checkpoint`` the progress. Without ``as_of`` the window moves on
+    with the feed: it ends at the Monday of the latest line's week. Scores are
+    rewritten after every ``refresh_every``-th micro-batch and once at the end; a
+    larger value saves work while a long backlog is caught up.
     """
     if refresh_every < 1:
         raise ValueError("refresh_every must be at least 1")
-    dims = tuple(scores)
-    unknown = set(dims) - set(DIMENSIONS)
+    unknown = set(scores) - set(DIMENSIONS)
     if unknown:
         raise ValueError(f"unknown dimensions {sorted(unknown)}")
 
-    def eligible() -> DataFrame:
-        lines = order_line_stream(spark, source, max_files_per_trigger)
-        return qualifying_stream(lines, showings, company).where(in_window(as_of))
-
-    def refresh() -> None:
-        for dim in dims:
-            current_scores(spark, state, dim, min_orders).write.mode("overwrite").parquet(scores[dim])
-
-    # Lines: additive per-customer and per-value changes.
-    def land_lines(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("cust_id").agg(F.sum(inverse_score()).alias("inverse_sum"))
-        _write_batch(totals, f"{state}/totals", batch_id)
-        per_slot = (
-            batch.select(F.explode(_baseline_values(dims)).alias("b"))
-            .select("b.*")
-            .where(F.col("value").isNotNull())
-            .groupBy("dimension", "slot", "value")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        _write_batch(per_slot, f"{state}/slots", batch_id)
+    def refresh(latest: dt.datetime | None) -> None:
+        window = landed_window(spark, state, showings, as_of if as_of is not None else latest or dt.date(1970, 1, 1))
+        for dim, table in scores.items():
+            scoring.affinity(window, dim, min_orders).write.mode("overwrite").parquet(table)
 
-    (
-        eligible()
-        .writeStream.foreachBatch(land_lines)
-        .option("checkpointLocation", f"{checkpoint}/lines")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        land_lines(batch, state, batch_id, company)
+        _, latest = note_progress(batch, state, batch_id)
+        if (batch_id + 1) % refresh_every == 0:
+            refresh(latest)
 
-    # Credits: only first-seen credits and customer-value orders pass.
-    credits = (
-        eligible()
-        .select("cust_id", "order_number", "sps", "calculated_order_total", F.explode(_credit_values(dims)).alias("c"))
-        .select("cust_id", "order_number", "sps", "calculated_order_total", "c.dimension", "c.value")
-        .where(F.col("value").isNotNull())
-    )
-    credit_keys = credits.select(
-        F.lit("credit").alias("kind"), "dimension", "cust_id", "value", "order_number", "sps", "calculated_order_total"
-    )
-    order_keys = credits.select(
-        F.lit("order").alias("kind"),
-        "dimension",
-        "cust_id",
-        "value",
-        "order_number",
-        F.lit(None).cast("double").alias("sps"),
-        F.lit(None).cast("decimal(18,2)").alias("calculated_order_total"),
-    )
-    first_seen = credit_keys.unionByName(order_keys).dropDuplicates(list(KEYS))
+    run_available(spark, source, checkpoint, take_in, max_files_per_trigger)
+    if refresh_every > 1 or any(not _exists(spark, table) for table in scores.values()):
+        refresh(read_or_empty(spark, f"{state}/progress", "latest timestamp_ntz").agg(F.max("latest")).first()[0])
+    return {dim: spark.read.parquet(table) for dim, table in scores.items()}
 
-    def land_credits(batch: DataFrame, batch_id: int) -> None:
-        is_credit = F.col("kind") == "credit"
-        changes = batch.groupBy("dimension", "cust_id", "value").agg(
-            F.count(F.when(F.col("kind") == "order", 1)).alias("orders"),
-            F.sum(F.when(is_credit, F.col("calculated_order_total"))).cast("decimal(28,2)").alias("spend"),
-            F.sum(F.when(is_credit, inverse_score())).alias("inverse"),
-        )
-        _write_batch(changes, f"{state}/pairs", batch_id)
-        if (batch_id + 1) % refresh_every == 0:
-            refresh()
 
-    (
-        first_seen.writeStream.foreachBatch(land_credits)
-        .option("checkpointLocation", f"{checkpoint}/credits")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    refresh()
-    return {dim: spark.read.parquet(scores[dim]) for dim in dims}
+def _exists(spark: SparkSession, table: str) -> bool:
+    return bool(read_or_empty(spark, table, "cust_id long").inputFiles())
 
 
 def streaming_host_affinity(
@@ -239,19 +76,12 @@ def streaming_host_affinity(
     state: str,
     scores: str,
     checkpoint: str,
-    as_of: DateLike,
-    company: str = "MAIN",
-    min_orders: int = 10,
-    max_files_per_trigger: int | None = None,
-    refresh_every: int = 1,
+    as_of: DateLike | None = None,
+    **options,
 ) -> DataFrame:
     """Presenter affinity kept current from the feed; the final score table
     ``cust_id, host, orders, spend, share, baseline, host_affinity_score``."""
-    out = streaming_affinity(
-        spark, source, showings, state, {"host": scores}, checkpoint, as_of, company, min_orders, max_files_per_trigger,
-        refresh_every,
-    )
-    return out["host"]
+    return streaming_affinity(spark, source, showings, state, {"host": scores}, checkpoint, as_of, **options)["host"]
 
 
 def streaming_attribute_affinity(
@@ -261,11 +91,8 @@ def streaming_attribute_affinity(
     state: str,
     scores: dict[str, str],
     checkpoint: str,
-    as_of: DateLike,
-    company: str = "MAIN",
-    min_orders: int = 10,
-    max_files_per_trigger: int | None = None,
-    refresh_every: int = 1,
+    as_of: DateLike | None = None,
+    **options,
 ) -> DataFrame:
     """Show brand, brand and department affinity kept current from one pass
     over the feed; the final tables as one long table
@@ -275,12 +102,10 @@ def streaming_attribute_affinity(
     """
     if set(scores) - set(ATTRIBUTE_DIMENSIONS):
         raise ValueError(f"attribute dimensions are {ATTRIBUTE_DIMENSIONS}")
-    out = streaming_affinity(
-        spark, source, showings, state, scores, checkpoint, as_of, company, min_orders, max_files_per_trigger,
-        refresh_every,
-    )
-    parts = [
-        df.select(
+    out = streaming_affinity(spark, source, showings, state, scores, checkpoint, as_of, **options)
+    long = None
+    for dim, df in out.items():
+        part = df.select(
             F.lit(dim).alias("dimension"),
             "cust_id",
             F.col(dim).alias("value"),
@@ -290,9 +115,49 @@ def streaming_attribute_affinity(
             "baseline",
             F.col(f"{dim}_affinity_score").alias("score"),
         )
-        for dim, df in out.items()
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+        long = part if long is None else long.unionByName(part)
     return long
+
+
+def streaming_weekly_scores(
+    spark: SparkSession,
+    source: str,
+    showings: DataFrame,
+    state: str,
+    table: str,
+    checkpoint: str,
+    first: DateLike,
+    last: DateLike,
+    company: str = "MAIN",
+    min_orders: int = 10,
+    max_files_per_trigger: int | None = None,
+    feed_ends: bool = True,
+) -> DataFrame:
+    """Every Monday's presenter scores as known that day: ``week_of, cust_id, host, host_affinity_score``.
+
+    A week is published once the feed has passed its Monday, from the lines
+    loaded before it, and stays as it is; lines that come later count in later
+    weeks. With ``feed_ends`` the feed is complete when nothing is left to read,
+    and the remaining Mondays up to ``last`` are published then.
+    """
+    mondays = scoring.mondays(first, last)
+
+    def publish(after: dt.datetime | None, until: dt.datetime | None) -> None:
+        for monday in mondays:
+            midnight = dt.datetime.combine(monday, dt.time())
+            if (after is None or midnight > after) and (until is None or midnight <= until):
+                lines = landed_window(spark, state, showings, monday, known_by=monday)
+                scored = scoring.score_table(scoring.host_affinity(lines, min_orders), "host")
+                scored.write.mode("overwrite").parquet(f"{table}/week_of={monday.isoformat()}")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        land_lines(batch, state, batch_id, company)
+        before, latest = note_progress(batch, state, batch_id)
+        if latest is not None:
+            publish(before, latest)
+
+    run_available(spark, source, checkpoint, take_in, max_files_per_trigger)
+    if feed_ends:
+        publish(read_or_empty(spark, f"{state}/progress", "latest timestamp_ntz").agg(F.max("latest")).first()[0], None)
+    stored = read_or_empty(spark, table, scoring.HISTORY)
+    return stored.where(F.col("week_of").isin(mondays)).select(*scoring.HISTORY_COLUMNS)

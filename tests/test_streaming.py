@@ -12,6 +12,7 @@ from airtime.streaming import (
     land_eligible_lines,
     streaming_attribute_affinity,
     streaming_host_affinity,
+    streaming_weekly_scores,
     weekly_host_lines,
 )
 from tests.conftest import assert_same_rows, tables_dir
@@ -151,3 +152,73 @@ def test_streamed_host_affinity_resumes_without_double_counting(spark, tmp_path,
     resumed = streaming_host_affinity(spark, f"{feed}/*", *args, as_of=as_of, max_files_per_trigger=3)
     batch = jobs.host_affinity(spark, base, as_of=as_of)
     assert_same_rows(resumed.collect(), batch.select(*resumed.columns).collect(), resumed.columns)
+
+
+def _lines_until(spark, base, folder, loaded_before):
+    """A copy of the tables that scoring reads, with only the lines loaded before a time."""
+    t = Tables(spark, base)
+    lines = t.order_lines().where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+    lines.write.parquet(f"{folder}/order_lines.parquet")
+    t.showings().write.parquet(f"{folder}/showings.parquet")
+    return folder
+
+
+def test_scores_are_right_after_every_batch(spark, tmp_path, base, monkeypatch):
+    """The table written after each micro-batch equals the batch job over the lines read so far."""
+    from airtime.streaming import affinity
+
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "scores")
+    months = _write_feed(spark, base, feed)[-4:]
+    seen = []
+    land = affinity.note_progress
+
+    def noted(batch, state, batch_id):
+        if batch_id > 0:
+            seen.append(spark.read.parquet(table).collect())
+        return land(batch, state, batch_id)
+
+    monkeypatch.setattr(affinity, "note_progress", noted)
+    as_of = jobs.latest_snapshot_week(Tables(spark, base))
+    final = streaming_host_affinity(
+        spark, f"{feed}/*", Tables(spark, base).showings(), str(tmp_path / "state"), table, str(tmp_path / "ck"),
+        as_of=as_of, max_files_per_trigger=1,
+    )
+    for rows, month in zip(seen[-3:], months[1:]):
+        until = _lines_until(spark, base, str(tmp_path / month), f"{month}-01")
+        expected = jobs.host_affinity(spark, until, as_of=as_of)
+        assert rows
+        assert_same_rows(rows, expected.collect(), final.columns)
+
+
+def test_weeks_are_published_as_known_on_their_monday(spark, tmp_path, base):
+    feed = str(tmp_path / "feed")
+    months = _write_feed(spark, base, feed, months=[])
+    args = (Tables(spark, base).showings(), str(tmp_path / "state"), str(tmp_path / "weekly"), str(tmp_path / "ck"))
+    weeks = dict(first="2024-05-13", last="2024-07-01", max_files_per_trigger=2)
+    _write_feed(spark, base, feed, months=months[:17])
+    early = streaming_weekly_scores(spark, f"{feed}/*", *args, **weeks, feed_ends=False).collect()
+    assert {str(r.week_of) for r in early} == {"2024-05-13", "2024-05-20", "2024-05-27"}
+    _write_feed(spark, base, feed, months=months[17:])
+    got = streaming_weekly_scores(spark, f"{feed}/*", *args, **weeks)
+    assert set(early) <= set(got.collect())
+    for monday in ("2024-05-20", "2024-06-17", "2024-07-01"):
+        until = _lines_until(spark, base, str(tmp_path / monday), monday)
+        expected = jobs.host_affinity(spark, until, as_of=monday).select("cust_id", "host", "host_affinity_score")
+        assert expected.count() > 0
+        assert_same_rows(got.where(F.col("week_of") == monday).drop("week_of").collect(), expected.collect(), expected.columns)
+
+
+def test_weekly_counts_wait_for_their_allowance(spark, tmp_path, base):
+    feed = str(tmp_path / "feed")
+    months = _write_feed(spark, base, feed, months=[])
+    _write_feed(spark, base, feed, months=months[:6])
+    args = (Tables(spark, base).showings(), str(tmp_path / "weekly"), str(tmp_path / "ck"))
+    closed = weekly_host_lines(spark, f"{feed}/*", *args, max_files_per_trigger=1, feed_ends=False)
+    latest = Tables(spark, base).order_lines().where(F.date_format("loaded_at", "yyyy-MM") <= months[5]).agg(F.max("loaded_at")).first()[0]
+    import datetime as dt
+
+    published = {r.week_start for r in closed.collect()}
+    assert published and all(week + dt.timedelta(days=21) <= latest for week in published)
+    assert max(published) + dt.timedelta(days=28) > latest
+    everything = {r.week_start for r in weekly_host_lines(spark, f"{feed}/*", *args).collect()}
+    assert published < everything
