@@ -80,4 +80,4 @@ def weekly_host_lines(
     run_available(spark, source, checkpoint, take_in, max_files_per_trigger)
     if feed_ends:
         publish(read_or_empty(spark, f"{state}/progress", "latest timestamp_ntz").agg(F.max("latest")).first()[0], None)
-    return read_or_empty(spark, table, COUNTS)
+    return read_or_empty(spark, table, COUNTS).select("week_start", "host", "lines")
