@@ -61,8 +61,12 @@ class TextEncoder:
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _encoded(self, text: str) -> np.ndarray:
+        # This call leaves out the character positions of tokens, which take as long as the ids.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._encoded(text).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Encodes new words in one text; an id with a leading space opens each."""
@@ -70,7 +74,7 @@ class TextEncoder:
             self.known.clear()
         new = [w for w in words if w not in self.known and w and not w[0].isspace() and not w[-1].isspace()]
         if new:
-            ids = np.array(self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False).ids, "<u4")
+            ids = self._encoded(" " + " ".join(new))
             cuts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist() + [ids.size * 4]
             data = ids.tobytes()
             self.known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
