@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.corpus import bound, read_table, small_side, stored
+from airtime.llm.corpus import bound, free_name, read_table, small_side, stored
 
 #: Template words per window.
 WINDOW = 8
@@ -238,9 +238,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with their own columns, that hold no benchmark item."""
-    leaks = stored(benchmark_leaks(docs, benchmark).select("row_key").distinct())
-    key = F.xxhash64(docs["doc_id"], docs["text"])
-    return docs.join(small_side(leaks.toDF("leaking_row")), key == F.col("leaking_row"), "left_anti")
+    name = free_name(docs, "leaking_row")
+    leaks = stored(benchmark_leaks(docs, benchmark).select(F.col("row_key").alias(name)).distinct())
+    return docs.join(small_side(leaks), F.xxhash64("doc_id", "text") == F.col(name), "left_anti")
 
 
 def leaking_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

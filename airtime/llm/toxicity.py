@@ -180,10 +180,10 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, training: Column | None =
     return fit(sample.text.fillna("").tolist(), sample.toxic.to_numpy(int), counts[1] / sum(counts.values()))
 
 
-def toxicity_scores(docs: DataFrame, model: dict | None) -> DataFrame:
-    """The documents with a column ``toxicity_score`` between 0 and 1."""
+def toxicity_scores(docs: DataFrame, model: dict | None, name: str = "toxicity_score") -> DataFrame:
+    """The documents with a further column ``name`` between 0 and 1."""
     if model is None:
-        return docs.withColumn("toxicity_score", F.lit(0.0))
+        return docs.withColumn(name, F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,16 +194,16 @@ def toxicity_scores(docs: DataFrame, model: dict | None) -> DataFrame:
                 logits = _top_windows(weights, WordTable(words), evidence)[2]
                 score = 1 / (1 + np.exp(-np.clip(line[0] * logits.astype(float) + line[1], -30, 30)))
                 part = batch.slice(words.first, words.last - words.first)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*part.schema.names, "toxicity_score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*part.schema.names, name])
 
-    schema = docs.withColumn("toxicity_score", F.lit(0.0)).schema
+    schema = docs.withColumn(name, F.lit(0.0)).schema
     return docs.mapInArrow(scores, schema)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, with their own columns, that score below ``threshold``."""
-    model = fit_on_labels(docs, labels)
-    return toxicity_scores(docs, model).where(F.col("toxicity_score") < threshold).select(docs.columns)
+    model, name = fit_on_labels(docs, labels), free_name(docs, "toxicity_score")
+    return toxicity_scores(docs, model, name).where(F.col(name) < threshold).drop(name)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
