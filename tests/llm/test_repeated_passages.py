@@ -4,12 +4,29 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from airtime.llm.repeated_passages import cut_repeats
 from tests.llm.conftest import frame
 
 
-def test_cuts_equal_a_full_scan(spark, corpus):
-    rows = corpus + [(200, "abc" * 34 + "a"), (201, "q" * 100), (202, "q" * 99), (203, "é" * 120)]
+@pytest.fixture(params=["one bucket", "many buckets"])
+def buckets(spark, request):
+    """Runs a test with all suffixes in one bucket, then in many that are read a few rows at a time."""
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {key: spark.conf.get(key) for key in small}
+    if request.param == "many buckets":
+        for key, value in small.items():
+            spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_cuts_equal_a_full_scan(spark, corpus, buckets):
+    common = "a passage that very many documents share, long enough to hold more than a hundred bytes, and then some more of it "
+    rows = corpus + [(300 + k, f"{k} " * (k % 7) + common + f" {k % 3}" * 40) for k in range(60)]
+    rows += [(200, "abc" * 34 + "a"), (201, "q" * 100), (202, "q" * 99), (203, "é" * 120)]
     seen, expected = set(), {}
     for i, text in sorted(rows):
         data = (text or "").encode()
