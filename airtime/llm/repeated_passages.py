@@ -37,6 +37,8 @@ from airtime.llm.words import run_hashes, text_buffers
 LENGTH = 100
 #: Bytes of the short runs that landmarks are chosen from.
 RUN = 32
+#: Numbers in lists that may be sent to every executor (32 MB).
+BROADCAST_NUMBERS = 4_000_000
 #: Strings that travel in one row.
 STRETCH = 128
 
@@ -165,13 +167,20 @@ def _repeats_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from edge(current, firsts)
 
 
+def _small_lists(df: DataFrame, lists: str) -> DataFrame:
+    """``df`` for the small side of a join: broadcast if its lists hold few numbers in all."""
+    total = df.agg(F.sum(F.size(lists))).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_NUMBERS else df
+
+
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``doc, starts``: runs ``at, size`` of places in each text where strings begin that start earlier in the corpus."""
     marks = docs.mapInArrow(_landmark_rows, "doc long, marks array<long>").select("doc", F.explode("marks").alias("mark"))
     marks = stored(marks)
-    shared = marks.groupBy("mark").agg(F.count("*").alias("uses")).where("uses > 1").select("mark")
+    # Stored, so that Spark can split the join where one token has very many rows.
+    shared = stored(marks.groupBy("mark").agg(F.count("*").alias("uses")).where("uses > 1").select("mark"))
     marked = stored(marks.join(shared, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks")))
-    rows = docs.join(small_side(marked), "doc").mapInArrow(_stretches, "token long, doc long, at int, text binary")
+    rows = docs.join(_small_lists(marked, "marks"), "doc").mapInArrow(_stretches, "token long, doc long, at int, text binary")
     order = ["token", "doc", "at"]
     buckets = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(buckets.mapInArrow(_repeats_in_bucket, "token long, string long, doc long, at int, size int"))
@@ -218,7 +227,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     single = texts.select("doc", "text").join(small_side(copies), "doc", "left_anti")
     if not sizes.groupBy("doc").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         single = single.distinct()
-    cut = single.join(small_side(stored(repeated_starts(single))), "doc").mapInArrow(
+    cut = single.join(_small_lists(stored(repeated_starts(single)), "starts"), "doc").mapInArrow(
         _cut_rows, "doc long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     )
     copy = F.col("copy").isNotNull() & (F.col("n_bytes") >= LENGTH)

@@ -35,8 +35,10 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 #: A shard closes with the document that reaches this many ids.
 SHARD_TOKENS = 2_000_000
-#: Characters encoded at a time, and words whose ids are remembered.
-CHUNK_CHARS, KNOWN_WORDS = 1_000_000, 400_000
+#: Characters encoded at a time, and words whose ids are remembered (some 200 MB).
+CHUNK_CHARS, KNOWN_WORDS = 1_000_000, 1_000_000
+#: Marks behind a word that the tokenizer always cuts off.
+MARKS = ",.;:!?)"
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<int>, ids binary"
 
@@ -73,6 +75,12 @@ class TextEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known and w and not w[0].isspace() and not w[-1].isspace()]
+        marked = [(w, bare) for w in new if (bare := w.rstrip(MARKS)) != w and bare.isalpha()]
+        if marked:  # "word," and "word." are known once "word" is
+            self._learn({bare for _, bare in marked})
+            marks = {m: self._ids(m) for m in {w[len(bare) :] for w, bare in marked}}
+            self.known.update((w, self.known[bare] + marks[w[len(bare) :]]) for w, bare in marked)
+            new = [w for w in new if w not in self.known]
         if new:
             ids = self._encoded(" " + " ".join(new))
             cuts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist() + [ids.size * 4]
