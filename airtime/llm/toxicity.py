@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.corpus import read_table
+from airtime.llm.corpus import free_name, read_table
 from airtime.llm.recurrent import Adam, gradients, initial_weights, window_logits
 from airtime.llm.words import Words, hashed_words
 
