@@ -3,7 +3,13 @@
 Each rule says good (1), bad (-1) or nothing (0) about a document. How often
 each rule is right is not known; expectation-maximisation estimates it from
 how the rules agree over all documents. The posterior probability of being
-good then decides, so one rule alone rarely throws a document away.
+good then decides.
+
+Each rule looks for a fault of its own, and a bad document has few of them. So
+the estimation starts from bad votes that are rare but telling, and from good
+votes that say little: a text full of symbols is not saved by its length. A
+rule that abstains says nothing. Documents that fail the fixed limits are not
+used: the rest is what the rules have to tell apart.
 
 Votes have at most ``3 ** len(RULES)`` patterns. The documents are counted by
 pattern once, and the estimation runs on these counts. All steps are DataFrame
@@ -15,6 +21,7 @@ equal results; an empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +33,9 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Passes of the estimation, and the quality from which a document is kept.
 PASSES, KEEP_FROM = 12, 0.5
+#: Where the estimation starts: the share of bad documents, and how many of a rule's votes are bad
+#: on good and on bad documents.
+BAD_SHARE, BAD_ON_GOOD, BAD_ON_BAD = 0.1, 0.02, 0.3
 
 #: When each rule votes bad and when good; otherwise it abstains.
 RULES = {
@@ -47,8 +57,9 @@ def _removed(text: Column, characters: str) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window which the array holds twice or more.
 
-    Windows are sorted by hash, with their place in the low bits; equal
-    neighbours are repeats. The hash keeps all bits that places do not need.
+    Windows are sorted by hash, with their place in the low bits, which is
+    fast but cuts the hash. Neighbours that look equal are sorted once more by
+    their whole hash, so long texts get no false repeats.
     """
     shift = lambda name, x, bits: F.call_function(name, x, bits)
     hashes = F.transform(words, lambda word: F.xxhash64(word))
@@ -63,12 +74,15 @@ def repeated_words(words: Column) -> Column:
         limit = shift("shiftleft", F.lit(1).cast("long"), bits)
         placed = F.sort_array(F.transform(x, lambda h, at: shift("shiftleft", h, bits).bitwiseOR(at.cast("long"))))
 
-        def equal_neighbours(s: Column) -> Column:
-            both = lambda a, b: F.when(a.bitwiseXOR(b).between(0, limit - 1), F.array(a, b))
+        def equal_neighbours(s: Column, alike: Callable[[Column, Column], Column]) -> Column:
+            both = lambda a, b: F.when(alike(a, b), F.array(a, b))
             return F.flatten(F.filter(F.zip_with(s, F.slice(s, F.lit(2), F.size(s)), both), lambda pair: pair.isNotNull()))
 
-        repeats = bound(placed, equal_neighbours)
-        places = F.sort_array(F.array_distinct(F.transform(repeats, lambda p: p.bitwiseAND(limit - 1))))
+        maybe = bound(placed, lambda s: equal_neighbours(s, lambda a, b: a.bitwiseXOR(b).between(0, limit - 1)))
+        whole = lambda p: F.struct(F.get(x, p.cast("int")).alias("hash"), p.alias("place"))
+        seen = F.sort_array(F.transform(F.array_distinct(F.transform(maybe, lambda p: p.bitwiseAND(limit - 1))), whole))
+        repeats = bound(seen, lambda s: equal_neighbours(s, lambda a, b: a["hash"] == b["hash"]))
+        places = F.sort_array(F.array_distinct(F.transform(repeats, lambda r: r["place"])))
         new = lambda s: F.transform(s, lambda p, at: F.least(F.coalesce(F.get(s, at + 1) - p, F.lit(3)), F.lit(3)))
         return F.aggregate(bound(places, new), F.lit(0).cast("long"), lambda total, n: total + n)
 
@@ -110,20 +124,20 @@ def quality_probability(model: dict) -> Column:
     """Posterior probability of being good, from the vote columns."""
     odds = F.lit(model["prior"])
     for rule in RULES:
-        bad, none, good = (float(x) for x in model[rule])
-        odds = odds + F.when(F.col(rule) == -1, bad).when(F.col(rule) == 1, good).otherwise(none)
+        bad, good = (float(x) for x in model[rule])
+        odds = odds + F.when(F.col(rule) == -1, bad).when(F.col(rule) == 1, good).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
 def fit_rules(voted: DataFrame) -> dict:
     """Log-odds of each vote and of being good, estimated by expectation-maximisation."""
     patterns = stored(voted.groupBy(*RULES).agg(F.count("*").alias("n")).coalesce(1))
-    # At first every rule is taken to be right in four of five votes.
-    model = {"prior": 1.0} | {rule: (-log(4), 0.0, log(4)) for rule in RULES}
+    model = {"prior": log((1 - BAD_SHARE) / BAD_SHARE)}
+    model |= dict.fromkeys(RULES, (log(BAD_ON_GOOD / BAD_ON_BAD), log((1 - BAD_ON_GOOD) / (1 - BAD_ON_BAD))))
     shares = lambda name, weight: [
         F.coalesce(F.sum(F.when(F.col(rule) == vote, weight)), F.lit(0.0)).alias(f"{name}_{rule}_{vote}")
         for rule in RULES
-        for vote in (-1, 0, 1)
+        for vote in (-1, 1)
     ]
     for _ in range(PASSES):
         good = F.col("n") * F.col("good")
@@ -137,8 +151,9 @@ def fit_rules(voted: DataFrame) -> dict:
         n_good, n_bad = found["good"] + 1, found["n"] - found["good"] + 1
         model = {"prior": log(n_good / n_bad)}
         for rule in RULES:
-            chance = lambda name, vote, total: (found[f"{name}_{rule}_{vote}"] + 1) / (total + 2)
-            model[rule] = tuple(log(chance("good", v, n_good) / chance("bad", v, n_bad)) for v in (-1, 0, 1))
+            votes_of = lambda name: [found[f"{name}_{rule}_{vote}"] + 1 for vote in (-1, 1)]
+            on_good, on_bad = votes_of("good"), votes_of("bad")
+            model[rule] = tuple(log(g / sum(on_good) * sum(on_bad) / b) for g, b in zip(on_good, on_bad))
     return model
 
 
@@ -149,10 +164,10 @@ def document_quality(docs: DataFrame) -> DataFrame:
     of their words in repeated windows; these are never kept.
     """
     measured = stored(text_measures(docs))
-    voted = measured.select("*", *votes())
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    voted = measured.select("*", *votes())
     return (
-        voted.withColumn("quality", quality_probability(fit_rules(voted)))
+        voted.withColumn("quality", quality_probability(fit_rules(voted.filter(~failed))))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("quality") >= KEEP_FROM))
         .drop(*RULES)

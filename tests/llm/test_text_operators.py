@@ -38,6 +38,18 @@ def test_quality_measures_equal_a_plain_count(spark, corpus):
     assert document_quality(frame(spark, [])).count() == 0
 
 
+def test_quality_votes_drop_texts_that_pass_the_fixed_limits(spark):
+    plain = lambda i, n: " ".join(f"word{(i * 7 + k) % 997}" for k in range(n)) + ".\nLast line here."
+    rows = [(i, plain(i, 90 + i)) for i in range(60)]  # made-up texts
+    rows += [(100 + i, plain(i, 120).replace(" ", "### ")) for i in range(6)]
+    rows += [(200, plain(3, 20)), (201, "again and " * 60), (202, None)]
+    got = {r.doc_id: r for r in document_quality(frame(spark, rows)).collect()}
+    for i, text in rows:
+        assert got[i].n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert got[i].base_failed == (i >= 200)
+        assert got[i].kept == (i < 60)
+
+
 def test_private_data(spark):
     # Made up for the test; no such person, card or key exists.
     text = "Mail jo.do@mail.example.com or +1 (555) 555-0199, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25."
