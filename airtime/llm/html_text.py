@@ -19,7 +19,9 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,12 @@ from pyspark.sql import functions as F
 
 from airtime.llm.corpus import read_table
 
+#: A comment, a declaration, or a tag. Quotes count only behind an equals sign. Each match ends at the latest
+#: where the page does, so no character is looked at by many attempts.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(>|\Z)",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -65,6 +71,12 @@ _INSIDE = dict.fromkeys(("caption", "colgroup", "thead", "tbody", "tfoot"), set(
 _GRID = _SECTIONS | {"table", "tr", "colgroup"}
 #: All that may stand in a head; anything else ends it.
 _HEAD = set("base head link meta noframes noscript script style template title".split())
+#: Fields whose value can be read on the page.
+_FIELDS = set("button email number reset search submit tel text url".split())
+#: A style rule's selector is understood if it is a tag, a class or an id, or a tag with a class.
+_SELECTOR = re.compile(r"[a-z][\w-]*(?:\.[\w-]+)?|[.#][\w-]+", re.I)
+#: Lists indent up to this depth; cells wider than this do not widen their column; columns that may reach into later rows.
+DEEPEST, WIDEST, SPANNING = 20, 200, 100
 #: Their closing tags may leave cells; all others stay inside the cell they are in.
 _TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
 
@@ -78,36 +90,67 @@ class Element:
         self.tag, self.attributes, self.content = tag, attributes, []
 
 
-def parsed(page: str) -> Element:
-    """The tree of a page, with implied end tags."""
-    root = Element("html", {})
-    stack, at = [root], 0
+class _OpenElements:
+    """The open elements, outermost first, and where in this stack each tag stands."""
+
+    def __init__(self, root: Element):
+        self.stack, self.places = [root], defaultdict(list)
+
+    def push(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            self.places[self.stack.pop().tag].pop()
 
-    def end(tags: set[str], barriers: set[str], innermost: bool = False) -> None:
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags; 0 without one."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def end(self, tags: set[str], barriers: set[str], innermost: bool = False) -> None:
         """Closes open elements up to the outermost (or innermost) of ``tags`` inside the barriers."""
-        found = None
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                found = depth
-                if innermost:
-                    break
-            elif stack[depth].tag in barriers:
-                break
-        if found:
-            del stack[found:]
-
-    def table_depth() -> int:
+        barrier, found = self.last(barriers - tags), self.last(tags)
+        if found > barrier:
+            if not innermost:
+                after = ((places, bisect_right(places, barrier)) for places in map(self.places.__getitem__, tags))
+                found = min(places[k] for places, k in after if k < len(places))
+            self.close_from(found)
+
+    def table(self) -> int:
         """Where the table lies whose cells or captions are all closed; 0 without one."""
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag == "table":
-                return depth
-            if stack[depth].tag in ("td", "th", "caption"):
-                break
-        return 0
+        place = self.last(["table"])
+        return place if place > self.last(("td", "th", "caption")) else 0
+
+
+def _hiding_selectors(sheet: str, hiding: set[str]) -> None:
+    """Adds to ``hiding`` what a style sheet hides, and takes out what it shows. Rules inside ``@`` blocks are left out."""
+    depth = 0
+    for rule in re.sub(r"/\*.*?(?:\*/|\Z)", "", sheet, flags=re.S).split("}"):
+        selectors, _, body = rule.partition("{")
+        shown = [x.partition(":")[2].strip().lower() for x in body.split(";") if x.partition(":")[0].strip().lower() == "display"]
+        if not depth and shown and "{" not in body:
+            found = {x.strip() for x in selectors.split(",") if _SELECTOR.fullmatch(x.strip())}
+            (hiding.update if shown[-1].startswith("none") else hiding.difference_update)(found)
+        depth = max(0, depth + rule.count("{") - 1)
+
+
+def _selected(element: Element, selectors: set[str]) -> bool:
+    classes = element.attributes.get("class", "").split()
+    own = [element.tag, f"#{element.attributes.get('id', '')}", *(f"{tag}.{c}" for c in classes for tag in ("", element.tag))]
+    return not selectors.isdisjoint(own)
+
+
+def parsed(page: str) -> Element:
+    """The tree of a page, with implied end tags; what its style sheets hide is marked as hidden."""
+    root = Element("html", {})
+    elements = _OpenElements(root)
+    stack, end, at = elements.stack, elements.end, 0
+    styled, hiding = [], set()
 
     def add(content: Element | str) -> None:
         """Puts content into the open element, or in front of the table if it may not stand there."""
-        if stack[-1].tag in _GRID and (depth := table_depth()):
+        if stack[-1].tag in _GRID and (depth := elements.table()):
             stack[depth - 1].content.insert(-1, content)  # an open table is the last content of its parent
         else:
             stack[-1].content.append(content)
@@ -121,6 +164,8 @@ def parsed(page: str) -> Element:
             stack[-1].content.append(text)
 
     while match := _TOKEN.search(page, at):
+        if match[2] and not match[4]:
+            break  # a tag without an end is text
         if match.start() > at:
             write(page[at : match.start()])
         at, tag = match.end(), (match[2] or "").lower()
@@ -135,24 +180,25 @@ def parsed(page: str) -> Element:
             end({"head"}, set())
         if tag in _CLOSES:
             end(*_CLOSES[tag])
-        if tag == "table" and (depth := table_depth()):
-            del stack[depth:]
+        if tag == "table" and (depth := elements.table()):
+            elements.close_from(depth)
         if tag == "form" and stack[-1].tag in _GRID:
             continue  # it would enclose rows
         if tag in _INSIDE:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == "table"), 0)
+            depth = elements.last(["table"])
             if depth:
                 depth += 1
                 while depth < len(stack) and stack[depth].tag in _INSIDE[tag]:
                     depth += 1
-                del stack[depth:]
+                elements.close_from(depth)
                 if tag in ("td", "th") and stack[-1].tag != "tr":
                     row = Element("tr", {})
                     stack[-1].content.append(row)
-                    stack.append(row)
+                    elements.push(row)
         element = Element(tag, {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in _ATTRIBUTE.finditer(match[3])})
-        if tag in _UNDRAWN and any(x.tag in ("svg", "math") for x in stack):
+        if tag in _UNDRAWN and elements.last(("svg", "math")):
             element.attributes["hidden"] = ""
+        styled.append(element)
         if tag in _INSIDE or tag in _UNSEEN:
             stack[-1].content.append(element)
         else:
@@ -160,20 +206,28 @@ def parsed(page: str) -> Element:
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             element.content.append(html.unescape(page[at : close.start() if close else len(page)]))
+            if tag == "style" and element.attributes.get("media", "all").strip().lower() in ("", "all", "screen"):
+                _hiding_selectors(element.content[0], hiding)
             at = close.end() if close else len(page)
         elif tag not in _VOID and not match[3].endswith("/"):
-            stack.append(element)
+            elements.push(element)
     write(page[at:])
+    if hiding:
+        for element in styled:
+            if _selected(element, hiding):
+                element.attributes["hidden"] = ""
     return root
 
 
 def _hidden(element: Element) -> bool:
-    style = element.attributes.get("style", "").replace(" ", "").lower()
+    style = _SPACES.sub("", element.attributes.get("style", "")).lower()
     return (
         element.tag in _UNSEEN
         or "hidden" in element.attributes
         or "display:none" in style
         or "visibility:hidden" in style
+        or element.tag == "dialog"
+        and "open" not in element.attributes
         or element.tag == "input"
         and element.attributes.get("type", "").lower() == "hidden"
     )
@@ -237,19 +291,30 @@ def _rows(element: Element) -> Iterator[Element]:
                 yield from _rows(child)
 
 
+def _number(element: Element, name: str, default: int) -> int:
+    value = element.attributes.get(name, "").strip()
+    return int(value) if re.fullmatch(r"[0-9]{1,9}", value) else default
+
+
 def _table_lines(table: Element, tables: int) -> list[str]:
     """The table's rows with cells padded to common widths; a cell may take several lines."""
-    rows = []
-    for row in _rows(table):
+    rows, free_from = [], {}  # free_from: per column, the row from which no cell above reaches into it
+    for at, row in enumerate(_rows(table)):
         cells = []
         for cell in row.content:
             if isinstance(cell, Element) and not _hidden(cell):
-                span = cell.attributes.get("colspan", "1")
-                cells.append(rendered(cell, tables + 1).split("\n"))
-                cells += [[""]] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)
+                while free_from.get(len(cells), 0) > at:
+                    cells.append([""])
+                across = max(1, min(_number(cell, "colspan", 1), 100))
+                down = _number(cell, "rowspan", 1) or 65534  # 0 reaches to the end
+                if down > 1:
+                    free_from.update((k, at + down) for k in range(len(cells), min(len(cells) + across, SPANNING)))
+                cells += [rendered(cell, tables + 1).split("\n")] + [[""]] * (across - 1)
         rows.append(cells)
-    columns = max(map(len, rows), default=0)
-    widths = [max((_width(line) for row in rows if k < len(row) for line in row[k]), default=0) for k in range(columns)]
+    widths = [0] * max(map(len, rows), default=0)
+    for cells in rows:
+        for k, cell in enumerate(cells):
+            widths[k] = max(widths[k], *(w for w in map(_width, cell) if w <= WIDEST), 0)
     out = []
     for cells in rows:
         for k in range(max(map(len, cells), default=0)):
@@ -261,10 +326,10 @@ def _table_lines(table: Element, tables: int) -> list[str]:
 def rendered(root: Element, tables: int = 0) -> str:
     """The visible text of an element inside so many ``tables``. Walks with a stack of its own, so deep nesting does no harm."""
     page = _Page()
-    # Each entry: an element's remaining content, the element, whether spaces are kept, its list counter.
-    todo = [(iter(root.content), root, root.tag == "pre", [0])]
+    # Each entry: an element's remaining content, the element, whether spaces are kept, its list counter, the lists around it.
+    todo = [(iter(root.content), root, root.tag == "pre", [0], 0)]
     while todo:
-        content, parent, kept, counter = todo[-1]
+        content, parent, kept, counter, lists = todo[-1]
         child = next(content, None)
         if child is None:
             todo.pop()
@@ -280,6 +345,9 @@ def rendered(root: Element, tables: int = 0) -> str:
                 page.end_line(force=True)
             elif tag == "img":
                 page.write(child.attributes.get("alt", ""))
+            elif tag == "input":
+                if child.attributes.get("type", "text").lower() in _FIELDS:
+                    page.write(f" {child.attributes.get('value', '')} ")
             elif tag == "table" and len(todo) < 200 and tables < 100:
                 for caption in (x for x in child.content if isinstance(x, Element) and x.tag == "caption" and not _hidden(x)):
                     page.write(rendered(caption), True)
@@ -292,13 +360,17 @@ def rendered(root: Element, tables: int = 0) -> str:
                 if parent.tag == "mfrac":
                     counter[0] += 1
                     page.write("/" if counter[0] == 2 else "")
-                elif tag == "text":  # each has a place of its own in a drawing
+                elif tag in ("text", "option"):  # each has a place of its own
                     page.write(" ")
                 if tag == "li":
-                    counter[0] += 1
-                    depth = sum(entry[1].tag in ("ul", "ol") for entry in todo) - 1
-                    page.write("  " * max(0, depth) + (f"{counter[0]}. " if parent.tag == "ol" else "- "), True)
-                todo.append((iter(child.content), child, kept or tag in ("pre", "textarea"), [0]))
+                    counter[0] = _number(child, "value", counter[0] + 1)
+                    depth = max(0, min(lists - 1, DEEPEST))
+                    page.write("  " * depth + (f"{counter[0]}. " if parent.tag == "ol" else "- "), True)
+                shown = child.content
+                if tag == "details" and "open" not in child.attributes:
+                    shown = [x for x in shown if isinstance(x, Element) and x.tag == "summary"][:1]
+                first = _number(child, "start", 1) - 1 if tag == "ol" else 0
+                todo.append((iter(shown), child, kept or tag in ("pre", "textarea"), [first], lists + (tag in ("ul", "ol"))))
     return page.text()
 
 

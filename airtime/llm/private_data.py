@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,10 @@ from airtime.llm.corpus import read_table
 
 Span = tuple[str, int, int]
 
+#: Runs of one kind of character are read once from their start, so that time grows with the text's length only.
 _STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -41,7 +43,7 @@ _DIGIT = re.compile(r"[0-9]")
 
 #: Loose generators of further kinds.
 _LOOSE = {
-    "email": re.compile(r"[\w.+-]+ ?(?:\(at\)|\[at\]| at ) ?[\w-]+(?: ?(?:\(dot\)|\[dot\]| dot ) ?[\w-]+|\.[\w-]+)+", re.I),
+    "email": re.compile(r"(?<![\w.+-])[\w.+-]++ ?(?:\(at\)|\[at\]| at ) ?[\w-]+(?: ?(?:\(dot\)|\[dot\]| dot ) ?[\w-]+|\.[\w-]+)+", re.I),
     "phone": re.compile(r"(?<![\w.])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){1,4}(?![\w])"),
     "id": re.compile(r"(?<!\w)(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
     "secret": re.compile(r"(?<![\w/+])[A-Za-z0-9_/+=-]{12,}(?![\w/+])"),
@@ -52,7 +54,7 @@ _MORE = (
     (
         "secret",
         re.compile(
-            r"(?:key|token|secret|password|passwd|pwd|passphrase|passcode)[\"']?(?:\s+is\b)?(?:\s*[:=]+\s*|\s+)[\"']?"
+            r"(?:key|token|secret|password|passwd|pwd|passphrase|passcode)[\"']?(?:\s+is\b)?(?:\s*[:=]++\s*|\s+)[\"']?"
             r"([^\s\"'<>]{3,}[^\s\"'<>.,;:?)])",
             re.I,
         ),
@@ -224,7 +226,7 @@ def added_spans(text: str, strict: list[Span], judge: tuple[list, dict[str, floa
     starts = [start for start, _ in taken]
     for chance, span in sorted(zip(chances, proposed), key=lambda x: (-x[0], x[1])):
         if chance >= cuts[span[0]]:
-            at = np.searchsorted(starts, span[2])
+            at = bisect_left(starts, span[2])
             if all(end <= span[1] for _, end in taken[max(0, at - 4) : at]):
                 starts.insert(at, span[1])
                 taken.insert(at, span[1:])
@@ -266,9 +268,9 @@ def redacted(text: str, spans: list[Span]) -> str:
 
 
 def private_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: number of strict spans of each kind, their checksum, and all spans."""
+    """Per document: number of strict spans of each kind, their checksum, all spans and their number."""
     joined = "array_join(transform({0}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     counts = [f"cast(size(filter(strict, s -> s.kind = '{k}')) as long) n_{k}" for k in _STRICT]
     return find_private_data(read_table(spark, tables_dir, "documents")).selectExpr(
-        "doc_id", *counts, f"sha2({joined.format('strict')}, 256) base_sha256", f"{joined.format('spans')} spans"
+        "doc_id", *counts, f"sha2({joined.format('strict')}, 256) base_sha256", f"{joined.format('spans')} spans", "cast(size(spans) as long) n_spans"
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter
 from math import log10
 
@@ -232,3 +234,41 @@ def test_bit_probabilities_of_all_bytes_sum_to_one():
     every = np.array([b for b in range(256) if not 65 <= b <= 90] + list(range(65, 91)), np.uint8)
     bits = mixer.word_bits(every, np.arange(256))
     assert np.exp2(-bits.astype(float)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_pages_follow_visibility_rules_and_spans():
+    assert page_text("<style>.x, p.y{display:none} @media print{.z{display:none}}</style><p class='a x'>no<p class=y>no<p class=z>yes") == "yes"
+    assert page_text("<dialog>no</dialog><p style='display:\nnone'>no</p><details><summary>more</summary>no</details>") == "more"
+    assert page_text("<ol start=5><li>five<li value=9>nine<li>ten</ol>") == "5. five\n9. nine\n10. ten"
+    assert page_text("<select><option>One<option>Two</select><input type=submit value=Send>") == "One Two Send"
+    table = "<table><tr><td rowspan=2>A<td>B<td>C<tr><td>D<td>E<tr><td>F<td>G<td>H</table>"
+    assert page_text(table) == "A  B  C\n   D  E\nF  G  H"
+    assert page_text("<p title=it's>one</p> isn't <a href=\"x>two</a> 1 <b") == "one\n\nisn't two 1 <b"
+
+
+def test_long_odd_texts_take_time_in_proportion_to_their_length():
+    judge, started = fit_judge(), time.process_time()
+    for page in ("<a " * 100_000, "<div>" * 50_000, "<p><button>" + "<div>" * 50_000, "<ul><li>" * 20_000):
+        page_text(page)
+    for text in ("1" * 200_000, "a" * 200_000 + " at noon", "key" + ":" * 100_000, "555-123-4567 " * 10_000):
+        added_spans(text, strict_spans(text), judge)
+    assert time.process_time() - started < 30  # some 5 s; minutes if it grew with the square
+
+
+def test_strict_spans_equal_a_plain_search():
+    kinds = {  # written out once more, without shortcuts
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found, digits: all(int(x) <= 255 for x in found.split("."))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found, digits: 8 <= digits <= 15),
+    }
+    pick = random.Random(5)
+    pieces = ["a", "b.c", "@", ".", "12", "255", "300", "1.2", "+", " ", "(7) ", "-"]
+    for _ in range(5000):
+        text = "".join(pick.choices(pieces, k=14))
+        expected = [
+            (kind, *m.span())
+            for kind, (pattern, right) in kinds.items()
+            for m in re.finditer(pattern, text)
+            if right(m.group(), len(re.findall("[0-9]", m.group())))
+        ]
+        assert [span for span in strict_spans(text) if span[0] != "card"] == expected
