@@ -28,7 +28,8 @@ from airtime.operators.weighting import customer_totals, weighted_lines
 from airtime.operators.weighting import inverse_score_weights as _weights
 from airtime.plans import audience as _audience
 from airtime.plans import campaigns as _campaigns
-from airtime.plans import backtest, mailing, recommendations, scoring, segments
+from airtime.plans import backtest, mailing, presenter_effect, recommendations, scoring, segments
+from airtime.plans import purchase_forecast as _forecast
 from airtime.sources.readers import Tables, load_source
 from airtime.sources.workspace import Workspace
 from airtime.sources.writers import publish_scores, store_partitioned
@@ -332,6 +333,34 @@ def brand_recommendations(
     return recommendations.brand_recommendations(known, k)
 
 
+def purchase_forecast(
+    spark: SparkSession,
+    base: str,
+    as_of: DateLike = "2024-06-03",
+    company: str = COMPANY,
+    days: int = 28,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Each contactable customer's chance of ordering in the ``days`` from the Monday of ``as_of``.
+
+    The error on the period before, held out of training, is stored beside that
+    of one chance for everyone as table ``purchase_forecast_error`` and logged.
+    """
+    tables, start = Tables(spark, base), dt.datetime.combine(iso_monday(as_of), dt.time())
+    chances, error = _forecast.purchase_forecast(tables.order_lines(), tables.contacts(), start, company, days)
+    report = publish_scores(error, _workspace(spark, workspace).table("purchase_forecast_error"))
+    logger.info("purchase forecast: %s", report.first())
+    return chances
+
+
+def presenter_sales_effect(
+    spark: SparkSession, base: str, as_of: DateLike | None = None, company: str = COMPANY
+) -> DataFrame:
+    """What each presenter adds to a showing's orders beyond its products and hour."""
+    tables = Tables(spark, base)
+    return presenter_effect.presenter_effects(tables.order_lines(), tables.showings(), _as_of(tables, as_of), company)
+
+
 def customer_segments(
     spark: SparkSession,
     base: str,
