@@ -8,9 +8,10 @@ from math import floor
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airtime.functions.text import normalise_attribute_py
-from airtime.plans import jobs, segments
+from airtime.plans import jobs, lifetime_value, segments
 from airtime.plans.audience import resolve_name
 from airtime.plans.recommendations import BRANDS_AT_ONCE, brand_recommendations, numbered_scores
 from airtime.sources.readers import Tables
@@ -146,3 +147,10 @@ def test_name_is_resolved_before_anything_is_built(spark, base, workspace):
     assert lower == upper and len(lower) == 40
     plain = jobs.target_customer_list(spark, base, show_brand=None, brand="nova craft", department=lower[0].department, host=None, **small)
     assert [tuple(r)[:12] for r in lower] == [tuple(r) for r in plain.collect()]
+
+
+def test_training_rows_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(lifetime_value, "TASK_ROWS", 50)
+    rows = spark.range(420).select(F.col("id").alias("customer_id"), F.current_date().alias("week_of"))
+    assert lifetime_value.dealt_out(rows, 420).rdd.getNumPartitions() == 9
+    assert lifetime_value.dealt_out(rows.coalesce(1), 50).rdd.getNumPartitions() == 1
