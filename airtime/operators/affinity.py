@@ -37,11 +37,11 @@ def score_against_baseline(
     """Join shares to baselines on exact value equality and score them.
 
     Rows without a baseline of exactly that value are dropped. The baseline
-    holds one row per distinct value; adaptive execution sees its real size
-    and broadcasts it.
+    holds one row per distinct value and is broadcast: Spark cannot know before
+    it runs how small that is, and would first gather all customers of a value.
     """
     base = baseline.select(F.col(baseline_key).alias(value_name), "baseline")
-    joined = established.join(base, value_name, "inner")
+    joined = established.join(F.broadcast(base), value_name, "inner")
     return joined.select(
         "cust_id",
         value_name,

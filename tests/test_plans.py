@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from airtime.operators.affinity import score_against_baseline
 from airtime.plans import jobs
 from tests.conftest import tables_dir
 
@@ -70,3 +72,11 @@ def test_tiers_cut_with_top_k(spark):
 def test_per_value_top_k_cuts_before_the_shuffle(spark):
     plan = _plan(jobs.top_customers_per_value(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_scoring_does_not_gather_the_customers_of_a_value(spark):
+    many = spark.range(10_000_000)
+    shares = many.selectExpr("id cust_id", "id % 3 host", "id orders", "id spend", "0.5D share")
+    baseline = many.selectExpr("id % 3 host").groupBy("host").agg(F.count("*").cast("double").alias("baseline"))
+    plan = score_against_baseline(shares, baseline, "host", "score", "host")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
