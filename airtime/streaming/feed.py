@@ -24,8 +24,16 @@ def order_line_stream(
     return reader.load(source)
 
 
+def shuffled(showings: DataFrame) -> DataFrame:
+    """Showings that a join shuffles to its tasks.
+
+    A broadcast would send all of them through the driver again in every micro-batch.
+    """
+    return showings.hint("merge")
+
+
 def qualifying_stream(lines: DataFrame, showings: DataFrame, company: str = "MAIN") -> DataFrame:
     """Lines meeting every eligibility rule but the date window, with their
     showing (a stream-static join) and their order week."""
-    joined = with_showing(lines.where(qualifying_rules(company)), showings)
+    joined = with_showing(lines.where(qualifying_rules(company)), shuffled(showings))
     return joined.withColumn("order_week", week_start_date(F.col("order_date_time")))

@@ -222,3 +222,15 @@ def test_weekly_counts_wait_for_their_allowance(spark, tmp_path, base):
     assert max(published) + dt.timedelta(days=28) > latest
     everything = {r.week_start for r in weekly_host_lines(spark, f"{feed}/*", *args).collect()}
     assert published < everything
+
+
+def _joins_by_broadcast(df):
+    return "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_landed_lines_are_not_joined_by_sending_all_showings(spark, base):
+    """Each micro-batch would send them again."""
+    from airtime.streaming.feed import qualifying_stream
+
+    t = Tables(spark, base)
+    assert not _joins_by_broadcast(qualifying_stream(t.order_lines(), t.showings()))
