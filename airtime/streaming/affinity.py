@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.dates import DateLike
 from airtime.functions.text import DIMENSIONS
+from airtime.operators.credits import HOST_SLOTS
 from airtime.plans import scoring
 from airtime.streaming.landing import land_lines, landed_window, note_progress, read_or_empty, run_available
 
@@ -49,8 +50,9 @@ def streaming_affinity(
         raise ValueError(f"unknown dimensions {sorted(unknown)}")
 
     def refresh(latest: dt.datetime | None) -> None:
-        window = landed_window(spark, state, showings, as_of if as_of is not None else latest or dt.date(1970, 1, 1))
+        until = as_of if as_of is not None else latest or dt.date(1970, 1, 1)
         for dim, table in scores.items():
+            window = landed_window(spark, state, showings, ("sps", *(HOST_SLOTS if dim == "host" else (dim,))), until)
             scoring.affinity(window, dim, min_orders).write.mode("overwrite").parquet(table)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -146,7 +148,7 @@ def streaming_weekly_scores(
         for monday in mondays:
             midnight = dt.datetime.combine(monday, dt.time())
             if (after is None or midnight > after) and (until is None or midnight <= until):
-                lines = landed_window(spark, state, showings, monday, known_by=monday)
+                lines = landed_window(spark, state, showings, ("sps", *HOST_SLOTS), monday, known_by=monday)
                 scored = scoring.score_table(scoring.host_affinity(lines, min_orders), "host")
                 scored.write.mode("overwrite").parquet(f"{table}/week_of={monday.isoformat()}")
 

@@ -10,15 +10,15 @@ replaces what it wrote before.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from airtime.functions.dates import DateLike, iso_monday, week_start_date
-from airtime.operators.eligibility import COUNTED_KEYS, count_lines, qualifying_rules
-from airtime.streaming.feed import order_line_stream
+from airtime.operators.eligibility import COUNTED_KEYS, qualifying_rules
+from airtime.streaming.feed import order_line_stream, shuffled
 
 LANDED = (
     "cust_id long, order_number long, showing_id long, calculated_order_total decimal(18,2), "
@@ -67,9 +67,16 @@ def land_lines(batch: DataFrame, state: str, batch_id: int, company: str) -> Non
 
 
 def landed_window(
-    spark: SparkSession, state: str, showings: DataFrame, as_of: DateLike, known_by: dt.date | None = None, weeks: int = 52
+    spark: SparkSession,
+    state: str,
+    showings: DataFrame,
+    columns: Sequence[str],
+    as_of: DateLike,
+    known_by: dt.date | None = None,
+    weeks: int = 52,
 ) -> DataFrame:
-    """The landed lines of the last ``weeks`` complete weeks, as scores need them.
+    """The landed lines of the last ``weeks`` complete weeks, as scores need them:
+    equal ones counted, with ``columns`` of their showing.
 
     With ``known_by``, only those loaded before that Monday.
     """
@@ -80,7 +87,22 @@ def landed_window(
     )
     if known_by is not None:
         lines = lines.where(F.col("known_by") <= F.lit(known_by))
-    return count_lines(lines.select(*COUNTED_KEYS, "line_count"), showings)
+    return _counted(lines, showings, columns)
+
+
+def _counted(lines: DataFrame, showings: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """Showings are joined before the shuffle that brings an order's lines together, so they stay together.
+
+    The filter drops nothing: it has totals, credits and baselines all read the count, so that
+    Spark sees one shuffle in them and runs it once.
+    """
+    joined = lines.join(shuffled(showings.select("showing_id", *columns)), "showing_id")
+    return (
+        joined.repartition("cust_id", "order_number")
+        .groupBy(*COUNTED_KEYS, *keys, *columns)
+        .agg(F.sum("line_count").alias("line_count"))
+        .where(F.col("line_count") > 0)
+    )
 
 
 def run_available(

@@ -234,3 +234,12 @@ def test_landed_lines_are_not_joined_by_sending_all_showings(spark, base):
 
     t = Tables(spark, base)
     assert not _joins_by_broadcast(qualifying_stream(t.order_lines(), t.showings()))
+
+
+def test_affinity_does_not_send_all_showings(spark, tmp_path, base):
+    from airtime.streaming.landing import land_lines, landed_window
+
+    t = Tables(spark, base)
+    land_lines(t.order_lines(), str(tmp_path), 0, "MAIN")
+    window = landed_window(spark, str(tmp_path), t.showings(), ("sps", "brand"), jobs.latest_snapshot_week(t))
+    assert not _joins_by_broadcast(window)
