@@ -243,3 +243,13 @@ def test_affinity_does_not_send_all_showings(spark, tmp_path, base):
     land_lines(t.order_lines(), str(tmp_path), 0, "MAIN")
     window = landed_window(spark, str(tmp_path), t.showings(), ("sps", "brand"), jobs.latest_snapshot_week(t))
     assert not _joins_by_broadcast(window)
+
+
+def test_weekly_counts_do_not_send_all_showings(spark, tmp_path, base, monkeypatch):
+    from airtime.streaming import weekly
+
+    feed, seen, write = str(tmp_path / "feed"), [], weekly.write_batch
+    _write_feed(spark, base, feed, months=["2023-03"])
+    monkeypatch.setattr(weekly, "write_batch", lambda df, *args: (seen.append(_joins_by_broadcast(df)), write(df, *args)))
+    weekly_host_lines(spark, f"{feed}/*", Tables(spark, base).showings(), str(tmp_path / "weekly"), str(tmp_path / "ck"))
+    assert seen == [False]
