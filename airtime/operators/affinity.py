@@ -9,6 +9,8 @@ Subtraction is done in decimal so that both roundings stay exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +35,18 @@ def score_against_baseline(
     value_name: str,
     score_name: str,
     baseline_key: str,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Join shares to baselines on exact value equality and score them.
+    """Join shares to baselines on exact value equality, and on ``per``, and score them.
 
     Rows without a baseline of exactly that value are dropped. The baseline
     holds one row per distinct value and is broadcast: Spark cannot know before
     it runs how small that is, and would first gather all customers of a value.
     """
-    base = baseline.select(F.col(baseline_key).alias(value_name), "baseline")
-    joined = established.join(F.broadcast(base), value_name, "inner")
+    base = baseline.select(*per, F.col(baseline_key).alias(value_name), "baseline")
+    joined = established.join(F.broadcast(base), [*per, value_name], "inner")
     return joined.select(
+        *per,
         "cust_id",
         value_name,
         "orders",

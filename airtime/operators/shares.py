@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import round_half_up
@@ -30,23 +32,27 @@ def value_shares(credits: DataFrame, totals: DataFrame, value_name: str) -> Data
         F.sum("amount").cast("decimal(28,2)").alias("spend"),
         F.sum("inverse").alias("inverse"),
     )
-    share = round_half_up(F.try_divide(F.col("inverse"), F.col("inverse_sum")), 4) * 100
     return pairs.join(totals.select("cust_id", "inverse_sum"), "cust_id").select(
         "cust_id",
         value_name,
         "orders",
         "spend",
-        share.cast("double").alias("share"),
+        share_of_weight().alias("share"),
     )
 
 
-def history_gate(shares: DataFrame, min_orders: int = 10) -> DataFrame:
-    """Keep customers whose orders summed over their values reach ``min_orders``.
+def share_of_weight() -> Column:
+    """Percentage of a customer's ``inverse_sum`` that ``inverse`` makes up."""
+    return (round_half_up(F.try_divide(F.col("inverse"), F.col("inverse_sum")), 4) * 100).cast("double")
+
+
+def history_gate(shares: DataFrame, min_orders: int = 10, per: Sequence[str] = ()) -> DataFrame:
+    """Keep customers whose orders summed over their values reach ``min_orders``, for each value of ``per`` apart.
 
     An order credited to two presenters counts twice. The window runs over
     one row per customer and value, never over lines.
     """
-    per_customer = Window.partitionBy("cust_id")
+    per_customer = Window.partitionBy("cust_id", *per)
     return shares.withColumn("aggregate_orders", F.sum("orders").over(per_customer)).where(
         F.col("aggregate_orders") >= F.lit(min_orders)
     )

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from airtime.functions.dates import DateLike
 from airtime.functions.text import DIMENSIONS
 from airtime.operators.credits import HOST_SLOTS
+from airtime.operators.weekly_affinity import weekly_host_affinity
 from airtime.plans import scoring
-from airtime.streaming.landing import land_lines, landed_window, note_progress, read_or_empty, run_available
+from airtime.streaming.landing import land_lines, landed_weeks, landed_window, note_progress, read_or_empty, run_available
 
 ATTRIBUTE_DIMENSIONS = ("show_brand", "brand", "department")
+#: Mondays scored in one job; each takes a bit of a long.
+WEEKS_AT_ONCE = 26
 
 
 def streaming_affinity(
@@ -145,12 +148,14 @@ def streaming_weekly_scores(
     mondays = scoring.mondays(first, last)
 
     def publish(after: dt.datetime | None, until: dt.datetime | None) -> None:
-        for monday in mondays:
-            midnight = dt.datetime.combine(monday, dt.time())
-            if (after is None or midnight > after) and (until is None or midnight <= until):
-                lines = landed_window(spark, state, showings, ("sps", *HOST_SLOTS), monday, known_by=monday)
-                scored = scoring.score_table(scoring.host_affinity(lines, min_orders), "host")
-                scored.write.mode("overwrite").parquet(f"{table}/week_of={monday.isoformat()}")
+        midnight = lambda monday: dt.datetime.combine(monday, dt.time())
+        due = [m for m in mondays if (after is None or midnight(m) > after) and (until is None or midnight(m) <= until)]
+        for i in range(0, len(due), WEEKS_AT_ONCE):
+            weeks = due[i : i + WEEKS_AT_ONCE]
+            lines = landed_weeks(spark, state, showings, ("sps", *HOST_SLOTS), weeks)
+            scored = weekly_host_affinity(lines, weeks, min_orders).select(*scoring.HISTORY_COLUMNS)
+            writer = scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("week_of").parquet(table)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         land_lines(batch, state, batch_id, company)

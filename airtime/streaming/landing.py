@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,24 +74,36 @@ def landed_window(
     showings: DataFrame,
     columns: Sequence[str],
     as_of: DateLike,
-    known_by: dt.date | None = None,
     weeks: int = 52,
 ) -> DataFrame:
     """The landed lines of the last ``weeks`` complete weeks, as scores need them:
-    equal ones counted, with ``columns`` of their showing.
-
-    With ``known_by``, only those loaded before that Monday.
-    """
+    equal ones counted, with ``columns`` of their showing."""
     monday = iso_monday(as_of)
     week = F.col("order_week")
     lines = read_or_empty(spark, f"{state}/lines", LANDED).where(
         (week >= F.lit(monday - dt.timedelta(days=7 * weeks))) & (week < F.lit(monday))
     )
-    if known_by is not None:
-        lines = lines.where(F.col("known_by") <= F.lit(known_by))
     return _counted(lines, showings, columns)
 
 
+def landed_weeks(
+    spark: SparkSession, state: str, showings: DataFrame, columns: Sequence[str], mondays: Sequence[dt.date], weeks: int = 52
+) -> DataFrame:
+    """The landed lines of the windows of several Mondays, each line once.
+
+    Bit ``i`` of ``weeks`` is set if the line lies in the window before ``mondays[i]`` and was loaded by then.
+    """
+    week, known = F.col("order_week"), F.col("known_by")
+    holds = [
+        (week >= F.lit(m - dt.timedelta(days=7 * weeks))) & (week < F.lit(m)) & (known <= F.lit(m)) for m in mondays
+    ]
+    bits = reduce(add, [F.when(h, F.lit(1 << i)).otherwise(0).cast("long") for i, h in enumerate(holds)])
+    lines = read_or_empty(spark, f"{state}/lines", LANDED).where(
+        (week >= F.lit(min(mondays) - dt.timedelta(days=7 * weeks))) & (week < F.lit(max(mondays)))
+    )
+    return _counted(lines.withColumn("weeks", bits).where(F.col("weeks") != 0), showings, columns, "weeks")
+
+
 def _counted(lines: DataFrame, showings: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
     """Showings are joined before the shuffle that brings an order's lines together, so they stay together.
 
