@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -36,9 +37,9 @@ END_ID = 0
 #: A shard closes with the document that reaches this many ids.
 SHARD_TOKENS = 2_000_000
 #: Characters encoded at a time, and words whose ids are remembered (some 200 MB).
-CHUNK_CHARS, KNOWN_WORDS = 1_000_000, 1_000_000
+CHUNK_CHARS, KNOWN_WORDS = 4_000_000, 1_000_000
 #: Marks behind a word that the tokenizer always cuts off.
-MARKS = ",.;:!?)"
+MARKS = string.punctuation
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<int>, ids binary"
 
@@ -47,11 +48,12 @@ class TextEncoder:
     """Encodes whole texts with a byte-level tokenizer, each different word once.
 
     The tokenizer never joins characters across a single space between two
-    visible characters, so the ids of a text are those of its words, each with
-    the space before it. Words recur, so most ids come from a dictionary.
+    visible characters, nor across the end of a line. So the ids of a text are
+    those of its words, each with the space or the newlines before it. Words
+    recur, so most ids come from a dictionary; its keys leave out the space.
     """
 
-    BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+    BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n+\S)")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -60,7 +62,9 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.levels = max(vocabulary.values()).bit_length()
         self.opens_word = np.zeros(1 << self.levels, bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(("Ġ", "Ċ"))]] = True
+        self.newline = len(self._encoded("\n"))
+        self.added = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {}
 
     def _encoded(self, text: str) -> np.ndarray:
@@ -71,33 +75,70 @@ class TextEncoder:
         return self._encoded(text).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Encodes new words in one text; an id with a leading space opens each."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known and w and not w[0].isspace() and not w[-1].isspace()]
-        marked = [(w, bare) for w in new if (bare := w.rstrip(MARKS)) != w and bare.isalpha()]
-        if marked:  # "word," and "word." are known once "word" is
-            self._learn({bare for _, bare in marked})
-            marks = {m: self._ids(m) for m in {w[len(bare) :] for w, bare in marked}}
-            self.known.update((w, self.known[bare] + marks[w[len(bare) :]]) for w, bare in marked)
-            new = [w for w in new if w not in self.known]
+        """Encodes new words in one text; an id with a leading space or newline opens each."""
+        new, parts = [], []  # "word," and "word." take the ids of "word"
+        for word in words:
+            if word.isalpha():
+                new.append(word)
+                continue
+            visible = word.lstrip("\n")
+            if not visible or visible[0].isspace() or visible[-1].isspace():
+                continue
+            start = max(len(word) - len(visible) - 1, 0)
+            if start and visible.startswith(self.added):  # the newlines before an added token stay in one piece
+                continue
+            bare = visible.rstrip(MARKS)
+            end = len(word) - len(visible) + len(bare) if bare.isalpha() else len(word)
+            if end - start < len(word):
+                parts.append((word, word[:start], word[start:end], word[end:]))
+            else:
+                new.append(word)
+        new += {bare for _, _, bare, _ in parts}.difference(self.known, words)
         if new:
-            ids = self._encoded(" " + " ".join(new))
+            ids = self._encoded(f" {' '.join(new)}".replace(" \n", "\n"))
             cuts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist() + [ids.size * 4]
             data = ids.tobytes()
             self.known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        around = {x: self._ids(x) for x in {x for _, lines, _, marks in parts for x in (lines, marks)}}
+        self.known.update((w, around[lines] + self.known[bare] + around[marks]) for w, lines, bare, marks in parts)
+
+    @staticmethod
+    def _cut(text: str) -> str:
+        """A text that follows a newline, with a space between all words. Other white space leaves empty words, or words that end in it."""
+        cut = f"\n{text}".replace("\n", " \n")
+        if "\n \n" in cut:  # newlines in a row stay together; matches overlap, so it takes two passes
+            cut = cut.replace("\n \n", "\n\n").replace("\n \n", "\n\n")
+        return cut[1:]
+
+    def _with_odd_spaces(self, text: str) -> bytes:
+        """The ids of a text with runs of white space, cut only where the tokenizer does."""
+        first, *words = self.BETWEEN_WORDS.split(text)
+        rest = (self.known.get(w) or self._ids(w if w[0] == "\n" else f" {w}") for w in words)
+        return self._ids(first) + b"".join(rest)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        self._learn(set(chain.from_iterable(w[1:] for w in split)))
-        for text, words in zip(texts, split):
-            try:
-                rest = b"".join(map(self.known.__getitem__, words[1:]))
-            except KeyError:  # runs of white space: cut only where the tokenizer does
-                words = self.BETWEEN_WORDS.split(text)
-                rest = b"".join(self.known.get(w) or self._ids(" " + w) for w in words[1:])
-            yield self._ids(words[0]) + rest
+        bodies = [t.rstrip(" \t\r\n") for t in texts]  # white space at the end has ids of its own
+        words = pc.split_pattern(pa.array(map(self._cut, bodies), pa.large_string()), " ")
+        numbered = words.flatten().dictionary_encode()
+        different, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self._learn(set(different).difference(self.known))
+        known = [self.known.get(w, b"") for w in different]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        lengths = sizes[number]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        from_known = np.repeat((np.cumsum(sizes) - sizes)[number] - ends[:-1], lengths) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[from_known]
+        unknown = np.concatenate(([0], np.cumsum(lengths == 0)))
+        bounds = words.offsets.to_numpy()
+        odd = np.diff(unknown[bounds]) > 0
+        for text, body, start, end, by_itself in zip(texts, bodies, ends[bounds[:-1]] + self.newline, ends[bounds[1:]], odd):
+            if by_itself or text[0] == "\n":
+                yield self._with_odd_spaces(text)
+            else:
+                yield ids[start:end].tobytes() + (self._ids(text[len(body) :]) if text != body else b"")
 
 
 @lru_cache(maxsize=1)

@@ -40,7 +40,7 @@ class WaveletMatrix:
             bit = ((values >> shift) & 1).astype(bool)
             packed = np.packbits(bit, bitorder="little")
             planes[row, : len(packed)] = packed
-            values = np.concatenate((values[~bit], values[bit]))
+            values = np.concatenate((np.compress(~bit, values), np.compress(bit, values)))
         return cls(size, planes, np.stack([_ones_before_blocks(p) for p in planes]))
 
     def to_bytes(self) -> bytes:
@@ -120,11 +120,11 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence: undoes the stable splits from the last plane up."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.uint16 if self.levels <= 16 else np.uint32)
         for row in range(self.levels - 1, -1, -1):
-            bit = np.unpackbits(self.planes[row], count=self.size, bitorder="little").astype(bool)
+            bit = np.unpackbits(self.planes[row], count=self.size, bitorder="little").view(bool)
             above = np.empty_like(out)
-            above[~bit] = out[: self.zeros[row]]
-            above[bit] = out[self.zeros[row] :] | np.uint32(1 << (self.levels - 1 - row))
+            above[np.flatnonzero(~bit)] = out[: self.zeros[row]]
+            above[np.flatnonzero(bit)] = out[self.zeros[row] :] | out.dtype.type(1 << (self.levels - 1 - row))
             out = above
         return out

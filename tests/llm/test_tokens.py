@@ -46,6 +46,24 @@ def test_cached_words_encode_like_whole_texts(encoder, texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
 
 
+def test_white_space_beside_words_marks_and_added_tokens(encoder):
+    spaces, words = ["\n", "\n\n", "\n\n\n", " \n", "\n ", "\r\n", "\t", "  "], ["red", "<|endoftext|>", "***", "'s", "\x1f", "é."]
+    texts = [f"{a}{space}{b}" for space in spaces for a in ["", *words] for b in ["", *words]]
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
+
+
+def test_words_are_encoded_once_whatever_marks_and_lines_surround_them(monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    list(encoder.encode(["one red blue\nred\nblue\none"]))
+    text, seen, encoded = "one red*** blue$$$\nred%%% blue.\nblue, red", [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda x: (seen.append(x), encoded(x))[1])
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert not [x for x in seen if any(c.isalpha() for c in x)]
+
+
 def expected_rows(encoder, rows):
     out, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or "")):
