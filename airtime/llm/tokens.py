@@ -38,6 +38,8 @@ END_ID = 0
 SHARD_TOKENS = 2_000_000
 #: Characters encoded at a time, and words whose ids are remembered (some 200 MB).
 CHUNK_CHARS, KNOWN_WORDS = 4_000_000, 1_000_000
+#: New words encoded at a time: the tokenizer needs some 500 bytes for each while it works.
+LEARNED_WORDS = 10_000
 #: Marks behind a word that the tokenizer always cuts off.
 MARKS = string.punctuation
 
@@ -75,7 +77,7 @@ class TextEncoder:
         return self._encoded(text).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Encodes new words in one text; an id with a leading space or newline opens each."""
+        """Encodes new words in texts of many words; an id with a leading space or newline opens each."""
         new, parts = [], []  # "word," and "word." take the ids of "word"
         for word in words:
             if word.isalpha():
@@ -94,11 +96,12 @@ class TextEncoder:
             else:
                 new.append(word)
         new += {bare for _, _, bare, _ in parts}.difference(self.known, words)
-        if new:
-            ids = self._encoded(f" {' '.join(new)}".replace(" \n", "\n"))
+        for k in range(0, len(new), LEARNED_WORDS):
+            some = new[k : k + LEARNED_WORDS]
+            ids = self._encoded(f" {' '.join(some)}".replace(" \n", "\n"))
             cuts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist() + [ids.size * 4]
             data = ids.tobytes()
-            self.known.update(zip(new, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+            self.known.update(zip(some, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
         around = {x: self._ids(x) for x in {x for _, lines, _, marks in parts for x in (lines, marks)}}
         self.known.update((w, around[lines] + self.known[bare] + around[marks]) for w, lines, bare, marks in parts)
 
@@ -122,6 +125,7 @@ class TextEncoder:
         words = pc.split_pattern(pa.array(map(self._cut, bodies), pa.large_string()), " ")
         numbered = words.flatten().dictionary_encode()
         different, number = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        pa.default_memory_pool().release_unused()  # else the process keeps what cutting the texts took
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self._learn(set(different).difference(self.known))

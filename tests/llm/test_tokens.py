@@ -64,6 +64,17 @@ def test_words_are_encoded_once_whatever_marks_and_lines_surround_them(monkeypat
     assert not [x for x in seen if any(c.isalpha() for c in x)]
 
 
+def test_many_new_words_never_reach_the_tokenizer_at_once(monkeypatch):
+    """It needs far more memory than the words themselves while it works."""
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    text, sizes, encoded = " ".join(f"w{k}\nv{k}," for k in range(30_000)), [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda x: (sizes.append(len(x.split())), encoded(x))[1])
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(sizes) <= 10_000
+
+
 def expected_rows(encoder, rows):
     out, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or "")):
