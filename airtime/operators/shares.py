Weekly scores of the running feed: hold half as much in each task

Symptom: streaming_weekly_scores spills to disk while it scores several Mondays in one job.
Evidence: A task took up to 654 MB in the profiler, over ten copies of the sf0.1 tables. With about 270 MB for six tasks, one job of 14 Mondays spilled 435 MB, 320 MB of it where rows are spread over the Mondays. Rows of customers with too few orders for a score were spread too, and everything was sorted twice: by customer, then by Monday for writing.
Fix: Customers who can't reach the least number of orders on any Monday go before their rows are spread. Windows order by Monday first, so that writing needs no second sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2508 -> 1862 s, shuffle 4.55 -> 4.55 GB, spill 5.81 -> 0.00 GB, read 14.29 -> 14.30 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 2842 -> 1443 MB; at 6 GB of input CPU 11892 -> 8580 s, shuffle 27.81 -> 27.81 GB, spill 44.74 -> 28.80 GB, read 85.30 -> 85.30 GB, longest task 135 -> 64 s, peak JVM execution memory of a task 6287 -> 3490 MB; with hot keys, at 1 GB of input CPU 2030 -> 1322 s, shuffle 4.09 -> 4.09 GB, spill 1.55 -> 0.00 GB, read 14.03 -> 14.04 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 2349 -> 1007 MB.

@@ -52,7 +52,7 @@ def history_gate(shares: DataFrame, min_orders: int = 10, per: Sequence[str] = (
     An order credited to two presenters counts twice. The window runs over
     one row per customer and value, never over lines.
     """
-    per_customer = Window.partitionBy("cust_id", *per)
+    per_customer = Window.partitionBy(*per, "cust_id")
     return shares.withColumn("aggregate_orders", F.sum("orders").over(per_customer)).where(
         F.col("aggregate_orders") >= F.lit(min_orders)
     )

@@ -28,8 +28,11 @@ def each_week(df: DataFrame, mondays: Sequence[dt.date]) -> DataFrame:
     return df.withColumn("week_of", F.explode(F.array_compact(F.array(*held)))).drop("weeks")
 
 
-def weekly_shares(lines: DataFrame, mondays: Sequence[dt.date]) -> DataFrame:
-    """``value_shares`` of presenters for every Monday: ``week_of, cust_id, host, orders, spend, share``."""
+def weekly_shares(lines: DataFrame, mondays: Sequence[dt.date], min_orders: int = 0) -> DataFrame:
+    """``value_shares`` of presenters for every Monday: ``week_of, cust_id, host, orders, spend, share``.
+
+    Customers who can't reach ``min_orders`` on any Monday are left out.
+    """
     hosts = F.explode(F.array(*[normalise_attribute("host", F.col(s)) for s in HOST_SLOTS]))
     credited = lines.select("cust_id", "order_number", "weeks", "sps", "calculated_order_total", hosts.alias("host"))
     # Each credit is there twice: once for its amount and weight, once for its order, which
@@ -46,9 +49,13 @@ def weekly_shares(lines: DataFrame, mondays: Sequence[dt.date]) -> DataFrame:
     )
     totals = lines.groupBy("cust_id", "weeks").agg(F.sum(F.col("line_count") * inverse_score()).alias("inverse"))
     # A customer's totals travel as a row without a presenter, which saves a join for every week.
-    sums = each_week(pairs.unionByName(totals, allowMissingColumns=True).repartition("cust_id"), mondays)
+    rows = pairs.unionByName(totals, allowMissingColumns=True).repartition("cust_id")
+    # No Monday has more of a customer's orders than all Mondays together. Whoever has too few
+    # even so, most customers as a rule, goes before rows are spread over the Mondays.
+    sums = each_week(history_gate(rows, min_orders), mondays)
     sums = sums.groupBy("cust_id", "week_of", "host").agg(*[F.sum(c).alias(c) for c in ("orders", "spend", "inverse")])
-    total = F.max(F.when(F.col("host").isNull(), F.col("inverse"))).over(Window.partitionBy("cust_id", "week_of"))
+    # Mondays come first here and in the gate: a table written by Monday then needs no other sort.
+    total = F.max(F.when(F.col("host").isNull(), F.col("inverse"))).over(Window.partitionBy("week_of", "cust_id"))
     return (
         sums.withColumn("inverse_sum", total)
         .where(F.col("host").isNotNull())
@@ -62,6 +69,6 @@ def weekly_host_affinity(lines: DataFrame, mondays: Sequence[dt.date], min_order
     ``lines`` are counted lines with ``weeks``, those of one order in one partition.
     """
     counts = each_week(slot_counts(lines, ["weeks"]), mondays).groupBy("week_of", "slot", "host").agg(F.sum("n").alias("n"))
-    gated = history_gate(weekly_shares(lines, mondays), min_orders, ["week_of"])
+    gated = history_gate(weekly_shares(lines, mondays, min_orders), min_orders, ["week_of"])
     baseline = spelling_percentage(counts, ["week_of"])
     return score_against_baseline(gated, baseline, "host", "host_affinity_score", "host", ["week_of"])

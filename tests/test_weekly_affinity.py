@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from airtime.operators.weekly_affinity import weekly_host_affinity
+from airtime.operators.weekly_affinity import weekly_host_affinity, weekly_shares
 from airtime.plans import scoring
 from tests.conftest import assert_same_rows
 
@@ -18,8 +18,8 @@ LINE = (
 )
 
 
-def test_every_monday_equals_its_own_scores(spark):
-    """Orders and credits here have lines in several weeks, which must count once in each week."""
+def _lines(spark):
+    """Made-up lines of orders and credits that lie in several weeks."""
     draw = random.Random(5)
     hosts = ["Ann Lee", "Bo Ray", "ann lee", "", None]  # made-up presenters
     showings = [(i, draw.choice([None, 0.0, 1.5, 2.0, 7.0]), draw.choice(hosts), draw.choice(hosts)) for i in range(12)]
@@ -30,7 +30,12 @@ def test_every_monday_equals_its_own_scores(spark):
         rows.append((draw.randrange(5), draw.randrange(12), showing, amount, sps, first, second, draw.randrange(1, 16), draw.randrange(1, 4)))
     lines = spark.createDataFrame(rows, LINE.replace("decimal(18,2)", "string"))
     lines = lines.withColumn("calculated_order_total", F.col("calculated_order_total").cast("decimal(18,2)"))
-    lines = lines.repartition("cust_id", "order_number")
+    return lines.repartition("cust_id", "order_number")
+
+
+def test_every_monday_equals_its_own_scores(spark):
+    """Orders and credits with lines in several weeks must count once in each week."""
+    lines = _lines(spark)
     got = weekly_host_affinity(lines, MONDAYS, min_orders=12)
     for i, monday in enumerate(MONDAYS):
         alone = scoring.host_affinity(lines.where(F.getbit("weeks", F.lit(i)) == 1).drop("weeks"), min_orders=12)
@@ -39,6 +44,23 @@ def test_every_monday_equals_its_own_scores(spark):
         assert_same_rows(week.collect(), alone.collect(), alone.columns)
 
 
+def test_customers_with_few_orders_are_not_spread_over_the_mondays(spark):
+    """They would fill memory with rows that no score needs."""
+    lines = _lines(spark)
+    few = lines.where((F.col("cust_id") > 0) | (F.col("order_number") < 3))
+    everyone, kept = weekly_shares(few, MONDAYS), weekly_shares(few, MONDAYS, min_orders=12)
+    assert {r.cust_id for r in everyone.collect()} == {0, 1, 2, 3, 4}
+    expected = everyone.where(F.col("cust_id") > 0)
+    assert_same_rows(kept.collect(), expected.collect(), expected.columns)
+
+
+def test_scores_come_sorted_by_monday(spark):
+    """A table written by Monday needs them so, and would sort all of them again."""
+    scores = weekly_host_affinity(_lines(spark), MONDAYS)
+    sorts = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+    assert sorts(scores.sortWithinPartitions("week_of")) == sorts(scores)
+
+
 def test_mondays_of_one_batch_are_scored_together(spark, tmp_path, monkeypatch):
     """Each would read and shuffle its whole window alone."""
     from airtime.streaming import affinity
