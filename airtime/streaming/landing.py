@@ -80,8 +80,11 @@ def landed_window(
     equal ones counted, with ``columns`` of their showing."""
     monday = iso_monday(as_of)
     week = F.col("order_week")
+    # Landed lines have both. Shares are joined by customer, which asks for it; baselines aren't.
+    # Stated here, it holds in both, and Spark reads and joins the lines once for them.
+    known = F.col("cust_id").isNotNull() & F.col("showing_id").isNotNull()
     lines = read_or_empty(spark, f"{state}/lines", LANDED).where(
-        (week >= F.lit(monday - dt.timedelta(days=7 * weeks))) & (week < F.lit(monday))
+        (week >= F.lit(monday - dt.timedelta(days=7 * weeks))) & (week < F.lit(monday)) & known
     )
     return _counted(lines, showings, columns)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from airtime.operators.credits import HOST_SLOTS
 from airtime.operators.eligibility import ELIGIBLE_COLUMNS
-from airtime.plans import jobs
+from airtime.plans import jobs, scoring
 from airtime.sources.readers import Tables
 from airtime.streaming import (
     land_eligible_lines,
@@ -15,6 +16,7 @@ from airtime.streaming import (
     streaming_weekly_scores,
     weekly_host_lines,
 )
+from airtime.streaming.landing import land_lines, landed_window
 from tests.conftest import assert_same_rows, tables_dir
 
 
@@ -237,14 +239,23 @@ def test_landed_lines_are_not_joined_by_sending_all_showings(spark, base):
 
 
 def test_affinity_does_not_send_all_showings(spark, tmp_path, base):
-    from airtime.streaming.landing import land_lines, landed_window
-
     t = Tables(spark, base)
     land_lines(t.order_lines(), str(tmp_path), 0, "MAIN")
     window = landed_window(spark, str(tmp_path), t.showings(), ("sps", "brand"), jobs.latest_snapshot_week(t))
     assert not _joins_by_broadcast(window)
 
 
+def test_a_refresh_reads_landed_lines_and_showings_once(spark, tmp_path, base):
+    """Shares and baselines start with the same lines and showings."""
+    t = Tables(spark, base)
+    land_lines(t.order_lines(), str(tmp_path), 0, "MAIN")
+    window = landed_window(spark, str(tmp_path), t.showings(), ("sps", *HOST_SLOTS), jobs.latest_snapshot_week(t))
+    scores = scoring.affinity(window, "host")
+    assert scores.collect()
+    ran = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 2
+
+
 def test_weekly_counts_do_not_send_all_showings(spark, tmp_path, base, monkeypatch):
     from airtime.streaming import weekly
 
